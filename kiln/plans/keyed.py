@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.session import read_table, run_dir
+from kiln.sources.files import write_json_lines
 
 
 def upsert(base: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -59,6 +60,15 @@ def lookup_job(spark: SparkSession, tables: str) -> DataFrame:
     return lookup(replay(_ops(spark, tables)), "name", ["Ada Marsh"])
 
 
+def export_json_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """``id`` and ``name`` of every change row as JSON lines without null
+    fields, read back with an explicit schema."""
+    out = out or run_dir(spark, "user-info-json")
+    path = os.path.join(out, "json")
+    write_json_lines(_ops(spark, tables).select("id", "name"), path)
+    return spark.read.schema("id bigint, name string").json(path)
+
+
 UPSERT_SQL = """
 SELECT id, name FROM (
   SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM user_info_ops WHERE op = 'upsert'
@@ -70,3 +80,4 @@ SELECT id, name FROM (
 ) WHERE rn = 1 AND op = 'upsert'
 """
 LOOKUP_SQL = f"SELECT id, name FROM ({CURRENT_TABLE_SQL}) WHERE name = 'Ada Marsh'"
+EXPORT_JSON_SQL = "SELECT id, name FROM user_info_ops"

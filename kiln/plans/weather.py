@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.session import read_table
+from kiln.session import read_table, run_dir
+from kiln.sources.catalog import replace_table
 
 # Quality codes of trustworthy readings, and the marker of a missing reading.
 GOOD_QUALITY = ("0", "1", "4", "5", "9")
@@ -85,6 +86,12 @@ def yearly_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return yearly_summary(_readings(spark, tables))
 
 
+def save_yearly_max_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace the catalog table ``yearly_max_temperature`` with the yearly
+    maxima and read it back by name."""
+    return replace_table(spark, yearly_max_job(spark, tables), "yearly_max_temperature", run_dir(spark, "yearly-max"))
+
+
 VALID_READINGS_SQL = """
 SELECT substr(line, 16, 4) AS year, CAST(substr(line, 88, 5) AS INTEGER) AS temperature
 FROM weather_lines

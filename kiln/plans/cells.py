@@ -365,5 +365,7 @@ WITH e AS (
   SELECT row_key, family, qualifier, value, -9223372036854775808 AS seq FROM table_cells
   UNION ALL SELECT row_key, family, qualifier, value, seq FROM cell_mutations WHERE op = 'put'
 )
-SELECT row_key, family, qualifier, arg_max(value, seq) AS value FROM e GROUP BY ALL
+SELECT row_key, family, qualifier, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY seq DESC) AS rn FROM e
+) WHERE rn = 1
 """

@@ -7,22 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size of a side shipped whole to every task. Plan estimates
+# of file scans count compressed bytes, so the limit leaves room for expansion.
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``, without running a job. Filters and
+    aggregates without column statistics keep their input's size, so this is an
+    upper bound of the plan's output relative to its sources."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    Larger sides are left to the planner, which shuffles both sides on the
-    join key and lets AQE split skewed partitions.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is below
+    ``max_bytes``. Anything larger is left to the planner: a shuffle join, which
+    AQE still turns into a broadcast once the measured shuffle output is small,
+    and whose skewed partitions AQE splits."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def left_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:

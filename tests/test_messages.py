@@ -10,7 +10,7 @@ from kiln.plans import messages, payloads
 
 
 def test_murmur2_known_values():
-    # Reference values of the 32-bit MurmurHash2 used by the common producer client.
+    # Known values of the 32-bit MurmurHash2 that the common producer client uses.
     assert murmur2(b"21") == -973932308
     assert murmur2(b"foobar") == -790332482
     assert murmur2(b"a-little-bit-long-string") == -985981536

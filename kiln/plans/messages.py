@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.binary import be_bytes_to_long
 from kiln.functions.hashing import murmur2_partition
-from kiln.functions.text import utf8_text, words
+from kiln.functions.text import words
 from kiln.operators.joins import maybe_broadcast
 from kiln.operators.ranking import global_rank
 from kiln.session import read_table, run_dir

@@ -248,17 +248,42 @@ def stage_job(spark: SparkSession, tables: str, out: str | None = None) -> DataF
     return staged
 
 
+def facts_and_rejects(lines: DataFrame, geo_ranges: DataFrame, site: str = SITE) -> DataFrame:
+    """Both stages in one pass: every line that is not noise, with the eight
+    fact columns, ``status`` (``fact`` or ``rejected``) and, for rejects, the
+    raw ``line`` and a ``reject_reason``. Storing this one dataset partitioned
+    by status and day writes facts and rejects from a single scan."""
+    parsed = parse_access_lines(lines)
+    noise = F.col("reject_reason").isNull() & (F.col("ip").isin(*BLOCKED_IPS) | (F.col("url") == "-"))
+    kept = parsed.where(~noise)
+    traffic_ok = F.col("traffic").rlike("^[+-]?[0-9]+$") & F.col("traffic").try_cast("long").isNotNull()
+    checked = with_computed(kept, {"_reason": F.coalesce(
+        F.col("reject_reason"), F.when(~traffic_ok, F.lit("traffic is not an integer")))})
+    typed = classify_content(checked, "url", site).select(
+        "url", "cms_type", "cms_id", F.col("traffic").try_cast("long").alias("traffic"), "ip", "time",
+        F.replace(F.substring("time", 1, 10), F.lit("-"), F.lit("")).alias("day"),
+        F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line"),
+        F.col("_reason").alias("reject_reason"),
+        F.when(F.col("_reason").isNull(), F.lit("fact")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    with_city = range_lookup(typed, ipv4_to_long(F.col("ip")), geo_ranges, "region", "city", UNKNOWN_REGION)
+    return with_city.select(*FACT_SCHEMA.fieldNames(), "line", "reject_reason", "status")
+
+
 def facts_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Second stage as a job: stores day-partitioned facts and the rejects of
-    both stages, and returns the stored facts."""
+    both stages in one pass (``status=fact`` and ``status=rejected``) and
+    returns the stored facts."""
     out = out or run_dir(spark, "access-facts")
-    staged, stage_rejects = stage_access_lines(access_lines(spark, tables))
-    facts, fact_rejects = build_facts(staged, read_table(spark, tables, "geo_ranges"))
-    write_facts(facts, os.path.join(out, "facts"))
-    stage_rejects.select("line", "reject_reason").unionByName(
-        fact_rejects.select(F.concat_ws("\t", *STAGED_COLUMNS).alias("line"), "reject_reason")
-    ).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
-    return read_facts(spark, os.path.join(out, "facts"))
+    path = os.path.join(out, "facts")
+    both = facts_and_rejects(access_lines(spark, tables), read_table(spark, tables, "geo_ranges"))
+    (
+        both.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "day")
+        .parquet(path)
+    )
+    return read_facts(spark, os.path.join(path, "status=fact"))
 
 
 def facts_scan_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import shared_dir
+
 
 def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, rank_col: str | None = None) -> DataFrame:
     """Keep the first ``n`` rows of each ``by`` group in ``order``.
@@ -37,6 +39,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     partition. The sorted rows are checkpointed first so both uses see the same
     partitioning even if a task is retried.
     """
+    shared_dir(df.sparkSession)  # the checkpoint goes to the cluster's shared folder
     sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_rows.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_pid", F.shiftright("_id", 33)).withColumn(

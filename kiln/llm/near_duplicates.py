@@ -6,16 +6,18 @@ similarity of 0.8 or more; groups are the connected components of the links.
 The join filters by adaptive multi-match prefixes. Shingles have one global
 order, rare ones first. Of a set of n shingles, any linked set shares at least
 o = ceil(0.8 n); so among the first n - o + m shingles of both there are m in
-common. A short prefix (m = 1) is cheap to index but lets texts with one shared
-passage through; for a text whose prefix holds frequent shingles a longer one,
-with more required matches, costs less. Every text picks the m with the least
-estimated cost, and a pair needs the smaller m of its two texts.
-
-Equal sets are one node from the start. In a bucket of texts that share a
-shingle, each is first compared with one pivot only; whole families of copies
-are connected by that, and only pairs whose texts are still in different groups
-are then formed. No link between groups is lost, and no family is multiplied
-out.
+common, and within a still shorter stretch if the sizes of a pair ask for a
+larger overlap. A short prefix (m = 1) is cheap to index but lets texts with one shared passage
+through; for a text whose prefix holds frequent shingles a longer one, with more
+required matches, costs less. Every text picks the m with the least estimated
+cost.
+
+Equal sets are one node from the start. Of the texts that share a shingle, the
+one with the most common content is the pivot: in a family of edited copies that
+is the original or close to it. Each text is first compared with one pivot only,
+which connects whole families; pairs are formed only between texts that are then
+still in different groups. No link between groups is lost, and no family is
+multiplied out.
 """
 
 from __future__ import annotations
@@ -96,8 +98,8 @@ def shingle_frequencies(df: DataFrame, text: str) -> np.ndarray:
     return table
 
 
-def prefixes(text: np.ndarray, h: np.ndarray, n_texts: int, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The adaptive prefix of every set: (text, shingle) entries, and each text's required matches."""
+def prefixes(text: np.ndarray, h: np.ndarray, n_texts: int, frequency: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The adaptive prefix of every set: (text, shingle, place in the order) entries, and each text's required matches."""
     size = np.bincount(text, minlength=n_texts)
     often = frequency[(h >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
     order = np.lexsort((h, often, text))
@@ -111,19 +113,27 @@ def prefixes(text: np.ndarray, h: np.ndarray, n_texts: int, frequency: np.ndarra
         hits = read[begin + np.minimum(size - needed + m, size)] - read[begin]
         costs.append(np.where((m == 1) | (m <= needed), hits + m + VERIFY_COST * hits / m, np.inf))
     matches = np.argmin(costs, 0) + 1
-    inside = np.arange(len(text)) - begin[text] < (size - needed + matches)[text]
-    return text[inside], h[inside], matches
+    place = np.arange(len(text)) - begin[text]
+    inside = place < (size - needed + matches)[text]
+    return text[inside], h[inside], place[inside], matches
 
 
-_ENTRY = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("size", "<i4"), ("matches", "<i4")])
+def commonness(text: np.ndarray, h: np.ndarray, n_texts: int, frequency: np.ndarray) -> np.ndarray:
+    """How common the shingles of each text are on average, in thousandths of a power of two."""
+    often = frequency[(h >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+    excess = np.log2(1 + np.maximum(often - 1 - 2 * frequency.mean(), 0))
+    return (1000 * np.bincount(text, excess, n_texts) / np.maximum(np.bincount(text, minlength=n_texts), 1)).astype(np.int32)
+
+
+_ENTRY = np.dtype([("shingle", "<u8"), ("set_id", "<i8"), ("size", "<i4"), ("place", "<i4"), ("matches", "<i2"), ("common", "<i2")])
 
 
 def shared_prefix_entries(df: DataFrame, text: str, frequency: np.ndarray) -> DataFrame:
-    """Index entries (shingle, set_id, size, matches, pivot) of all prefix shingles that two sets or more share.
+    """Index entries (shingle, set_id, size, place, matches, pivot) of all prefix shingles that two sets or more share.
 
     Entries travel packed, one row for each task and hash bucket; the number of
-    buckets follows the number of shingles. The pivot is the smallest set_id of
-    the shingle.
+    buckets follows the number of shingles. The pivot is the set with the most
+    common content of all that share the shingle.
     """
     n_buckets = int(frequency.sum()) // (4 * BUCKET_ROWS) + 1
     shared = df.sparkSession.sparkContext.broadcast(frequency)
@@ -133,9 +143,11 @@ def shared_prefix_entries(df: DataFrame, text: str, frequency: np.ndarray) -> Da
             entries = []
             for _, n, owner, h in _sets(batch.column(0)):
                 size, set_id = _fingerprints(owner, h, n)
-                owner, h, matches = prefixes(owner, h, n, shared.value)
+                common = np.minimum(commonness(owner, h, n, shared.value), 32_000)
+                owner, h, place, matches = prefixes(owner, h, n, shared.value)
                 entry = np.empty(len(h), _ENTRY)
-                entry["shingle"], entry["set_id"], entry["size"], entry["matches"] = h, set_id[owner], size[owner], matches[owner]
+                entry["shingle"], entry["set_id"], entry["size"], entry["matches"], entry["common"] = h, set_id[owner], size[owner], matches[owner], common[owner]
+                entry["place"] = place
                 entries.append(entry)
             entry = np.concatenate(entries or [np.empty(0, _ENTRY)])
             bucket = (entry["shingle"] % np.uint64(n_buckets)).astype(np.int64)
@@ -153,14 +165,15 @@ def shared_prefix_entries(df: DataFrame, text: str, frequency: np.ndarray) -> Da
         distinct = new_token | np.concatenate([[True], set_id[1:] != set_id[:-1]])
         entry, new_token = entry[distinct], new_token[distinct]
         group = np.cumsum(new_token) - 1
-        pivot = entry["set_id"][new_token][group]
+        best = np.lexsort((entry["set_id"], entry["common"], group))[np.append(np.flatnonzero(new_token)[1:], len(group)) - 1]
+        pivot = entry["set_id"][best][group]
         kept = np.bincount(group)[group] > 1
-        columns = [np.ascontiguousarray(c[kept]) for c in (entry["shingle"], entry["set_id"], entry["size"], entry["matches"], pivot)]
+        columns = [np.ascontiguousarray(c[kept]) for c in (entry["shingle"], entry["set_id"], entry["size"], entry["place"], entry["matches"].astype(np.int32), pivot)]
         columns[0] = columns[0].view(np.int64)
-        return pa.table([pa.array(c) for c in columns], names=["shingle", "set_id", "size", "matches", "pivot"])
+        return pa.table([pa.array(c) for c in columns], names=["shingle", "set_id", "size", "place", "matches", "pivot"])
 
     packed = df.select(F.col(f"`{text}`")).mapInArrow(emit, "bucket int, entries binary")
-    return packed.groupBy("bucket").applyInArrow(keep_shared, "shingle long, set_id long, size int, matches int, pivot long")
+    return packed.groupBy("bucket").applyInArrow(keep_shared, "shingle long, set_id long, size int, place int, matches int, pivot long")
 
 
 def common_shingles(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -215,19 +228,26 @@ def group(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFram
     texts = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(wanted, "doc_id")
     texts = stored(texts.select("set_id", "text"), "texts")
 
+    # Each set meets the pivot with which it shares the most prefix shingles.
     sizes = entries.select("set_id", "size").distinct()
-    to_pivot = entries.where("set_id <> pivot").select("set_id", "size", "pivot").distinct()
+    to_pivot = entries.where("set_id <> pivot").groupBy("set_id", "size", "pivot").agg(F.count(F.lit(1)).alias("shared"))
     to_pivot = to_pivot.join(sizes.toDF("pivot", "pivot_size"), "pivot").where(_similar_sizes("size", "pivot_size"))
-    links = stored(_linked(to_pivot.select(F.col("pivot").alias("a"), F.col("set_id").alias("b"), F.col("pivot_size").alias("size_a"), F.col("size").alias("size_b")), texts), "links-to-pivots")
+    to_pivot = to_pivot.groupBy(F.col("set_id").alias("b"), F.col("size").alias("size_b")).agg(F.max_by(F.struct("pivot", "pivot_size"), F.struct("shared", "pivot")).alias("best"))
+    links = stored(_linked(to_pivot.select(F.col("best.pivot").alias("a"), "b", F.col("best.pivot_size").alias("size_a"), "size_b"), texts), "links-to-pivots")
     families = components(links)
 
     # What is left to compare: sets that share shingles but are not connected yet.
     grouped = entries.join(families.toDF("set_id", "family"), "set_id", "left").withColumn("family", F.coalesce("family", "set_id"))
     mixed = grouped.groupBy("shingle").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low <> high").select("shingle")
-    side = grouped.join(mixed, "shingle").select("shingle", "set_id", "size", "matches", "family")
-    pairs = side.toDF("shingle", "a", "size_a", "matches_a", "family_a").join(side.toDF("shingle", "b", "size_b", "matches_b", "family_b"), "shingle")
+    side = grouped.join(mixed, "shingle").select("shingle", "set_id", "size", "place", "matches", "family")
+    pairs = side.toDF("shingle", "a", "size_a", "place_a", "matches_a", "family_a")
+    pairs = pairs.join(side.toDF("shingle", "b", "size_b", "place_b", "matches_b", "family_b"), "shingle")
     pairs = pairs.where((F.col("a") < F.col("b")) & (F.col("family_a") != F.col("family_b")) & _similar_sizes("size_a", "size_b"))
-    pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("matches_a", "matches_b")).alias("least"))
+    # A linked pair has ceil(4 (a + b) / 9) common shingles, so the first m of them stand early in both sets.
+    least = F.least("matches_a", "matches_b")
+    late = F.ceil(4 * (F.col("size_a") + F.col("size_b")) / 9) - least
+    pairs = pairs.where((F.col("place_a") < F.col("size_a") - late) & (F.col("place_b") < F.col("size_b") - late))
+    pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"), F.first(least).alias("least"))
     others = stored(_linked(pairs.where("shared >= least").select("a", "b", "size_a", "size_b"), texts), "links-between-families")
 
     nodes = components(links.union(others)) if not others.isEmpty() else families

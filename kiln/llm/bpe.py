@@ -159,10 +159,11 @@ def encode(df: DataFrame, ranks: str, text: str = "text", digest: bool = False)
             parts = ([(p["content"], p["ends"]) for p in row] for row in batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), *_result(codec, (stitch(codec, p) for p in parts), digest)], names=["row", *names])
 
-    numbered = rows.where(size > CHUNK).withColumn("_row", F.monotonically_increasing_id())
+    # Equal texts share a number, their chunks and their result.
+    numbered = rows.where(size > CHUNK).withColumn("_row", F.xxhash64(F.col(f"`{text}`")))
     parts = numbered.select("_row", F.col(f"`{text}`")).mapInArrow(cut, "row long, part int, content string")
     # Chunks of one text go to different tasks to be split.
-    parts = with_fields(parts.repartition("row", "part"), struct_udf({"ends": "array<int>"}, pretokenise)(F.col("content")), ["ends"])
+    parts = with_fields(parts.dropDuplicates(["row", "part"]), struct_udf({"ends": "array<int>"}, pretokenise)(F.col("content")), ["ends"])
     texts = parts.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("part", "content", "ends"))).alias("parts"))
     done = texts.mapInArrow(join, "row long," + ",".join(f"{name} {kind}" for name, kind in fields.items())).withColumnRenamed("row", "_row")
     long = numbered.select("_row", *[F.col(f"`{c}`") for c in rows.columns if c not in names]).join(done, "_row").drop("_row")

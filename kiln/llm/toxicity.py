@@ -28,7 +28,7 @@ BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
 WINDOW = 8
 DIMENSIONS = 8
-SAMPLE = 6_000
+SAMPLE = 3_000
 THRESHOLD = 0.3
 
 _ASCII = np.arange(256)

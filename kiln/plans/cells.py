@@ -24,7 +24,9 @@ CELL_COLUMNS = CELL + ["value"]
 COUNTER = ("cf", "countCol")
 PROTECTED = ("cf", "unDeleteCol")
 BASE_SEQ = -(2**63)
-INTEGER_TEXT = "^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+LIMB = 18  # decimal digits that a counter is added up by
+EXACT = "decimal(38,0)"
 
 
 def _is(family: str, qualifier: str) -> Column:
@@ -141,15 +143,64 @@ def upsert(cells: DataFrame, puts: DataFrame) -> DataFrame:
     return latest.select(*CELL_COLUMNS)
 
 
-def _counter_value(value: Column) -> Column:
-    return F.when(value.rlike(INTEGER_TEXT), value.try_cast("decimal(38,0)"))
+def _limbs(value: Column) -> Column:
+    """The signed base-10**18 digits of an integer text, lowest first; their sums add up numbers of any length."""
+    digits = F.replace(value, F.lit("-"), F.lit(""))
+    size = F.length(digits)
+    sign = F.when(value.startswith("-"), -1).otherwise(1)
+
+    def limb(i: Column) -> Column:
+        end = size - i * LIMB
+        return F.substring(digits, F.greatest(end - LIMB, F.lit(0)) + 1, F.least(end, F.lit(LIMB))).cast(EXACT) * sign
+
+    return F.transform(F.sequence(F.lit(0), F.floor((size - 1) / LIMB).cast("int")), lambda i: limb(i).cast(EXACT))
+
+
+def _total(limbs: Column) -> Column:
+    """The integer text of summed limbs, which may be of mixed sign and too large for their place."""
+    base = F.lit(10**LIMB).cast(EXACT)
+    start = F.struct(F.lit(0).cast(EXACT).alias("carry"), F.lit("").alias("text"))
+
+    def carried(values: Column) -> Column:
+        def step(done: Column, value: Column) -> Column:
+            here = (value + done["carry"]).cast(EXACT)
+            digit = F.pmod(here, base).cast(EXACT)
+            return F.struct(((here - digit) / base).cast(EXACT).alias("carry"), F.concat(F.lpad(digit.cast("string"), LIMB, "0"), done["text"]).alias("text"))
+
+        return F.aggregate(values, start, step)
+
+    def plain(sum_: Column) -> Column:
+        return F.regexp_replace(F.concat(sum_["carry"].cast("string"), sum_["text"]), "^0+(?=[0-9])", "")
+
+    negated = carried(F.transform(limbs, lambda v: (-v).cast(EXACT)))
+    return F.when(carried(limbs)["carry"] < 0, F.concat(F.lit("-"), plain(negated))).otherwise(plain(carried(limbs)))
+
+
+def _settle(events: DataFrame, counter: tuple[str, str]) -> DataFrame:
+    """The cells after ``events`` (stored values and puts with their ``seq``).
+
+    The last put gives a plain value. A counter adds its increments to the
+    stored number exactly, whatever their length; one without a put keeps its
+    stored text.
+    """
+    numeric = F.coalesce(_is(*counter) & F.col("value").rlike(INTEGER_TEXT), F.lit(False))
+    limbs = F.when(numeric, _limbs(F.col("value"))).otherwise(F.array(F.lit(0).cast(EXACT)))
+    places = events.select(*CELL, "value", "seq", F.posexplode(limbs).alias("place", "limb")).groupBy(*CELL, "place")
+    places = places.agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"), F.sum("limb").cast(EXACT).alias("limb"))
+    cells = places.groupBy(*CELL).agg(
+        F.max_by("value", "seq").alias("_last"),
+        F.max("seq").alias("_seq"),
+        F.array_sort(F.collect_list(F.struct("place", "limb"))).alias("_limbs"),
+    )
+    total = _total(F.transform("_limbs", lambda x: x["limb"]))
+    return cells.select(*CELL, F.when(_is(*counter) & (F.col("_seq") != BASE_SEQ), total).otherwise(F.col("_last")).alias("value"))
 
 
 def accumulate(cells: DataFrame, puts: DataFrame, counter=COUNTER) -> tuple[DataFrame, DataFrame]:
     """Apply puts where the counter column adds to its stored number.
 
     Returns ``(snapshot, rejects)``; a counter put that is not an integer is
-    rejected. Sums are exact decimals written back as plain text.
+    rejected. Numbers of any length add up exactly.
     """
     is_counter = _is(*counter)
     rejects = puts.where(is_counter & ~F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False))).withColumn(
@@ -158,12 +209,7 @@ def accumulate(cells: DataFrame, puts: DataFrame, counter=COUNTER) -> tuple[Data
     good_puts = puts.where(~is_counter | F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False)))
     base = cells.select(*CELL, "value", F.lit(BASE_SEQ).alias("seq"))
     events = base.unionByName(good_puts.select(*CELL, "value", "seq"))
-    snapshot = events.groupBy(*CELL).agg(
-        F.max_by("value", "seq").alias("_last"),
-        F.sum(F.coalesce(_counter_value(F.col("value")), F.lit(0).cast("decimal(38,0)"))).alias("_sum"),
-    )
-    value = F.when(is_counter, F.col("_sum").cast("string")).otherwise(F.col("_last"))
-    return snapshot.select(*CELL, value.alias("value")), rejects
+    return _settle(events, counter), rejects
 
 
 def _deletes(mutations: DataFrame) -> DataFrame:
@@ -233,12 +279,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, counter=COUNTER) ->
         .withColumn("_d", F.greatest("_dc", "_df", "_dr"))
         .where(F.col("_d").isNull() | (F.col("seq") > F.col("_d")))
     )
-    snapshot = covered.groupBy(*CELL).agg(
-        F.max_by("value", "seq").alias("_last"),
-        F.sum(F.coalesce(_counter_value(F.col("value")), F.lit(0).cast("decimal(38,0)"))).alias("_sum"),
-    )
-    value = F.when(is_counter, F.col("_sum").cast("string")).otherwise(F.col("_last"))
-    return snapshot.select(*CELL, value.alias("value")), refused_requests(mutations), rejected
+    return _settle(covered, counter), refused_requests(mutations), rejected
 
 
 # ---------------------------------------------------------------- jobs over a data folder

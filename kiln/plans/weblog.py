@@ -48,10 +48,15 @@ FACT_SCHEMA = StructType(
 STAGED_COLUMNS = ("time", "url", "traffic", "ip")
 
 
-def render_at_offset(ts: Column, offset: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as wall-clock text at a fixed offset, whatever the
-    session time zone is."""
-    return F.date_format(F.convert_timezone(None, F.lit(offset), ts), fmt)
+def render_at_offset(ts: Column, offset: str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` at a fixed offset like ``+08:00``.
+
+    Worked out from the instant alone, so clock changes of the session's time
+    zone have no effect.
+    """
+    seconds = int(offset[0] + "1") * (int(offset[1:3]) * 3600 + int(offset[4:6]) * 60)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.substring(F.timestamp_add("SECOND", F.unix_seconds(ts) + seconds, epoch).cast("string"), 1, 19)
 
 
 def parse_access_lines(lines: DataFrame, offset: str = PUBLISH_OFFSET) -> DataFrame:

@@ -31,25 +31,6 @@ def spark():
     session.stop()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of(rows) -> list:
-    """Rows as a sorted list of plain tuples, for multiset comparison."""
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
 @pytest.fixture(scope="session")
 def duck():
     import duckdb

@@ -1,6 +1,6 @@
 """Change batches on the sparse table against a step-by-step replay."""
 
-from conftest import rows_of
+from support import rows_of
 from kiln.plans import cells
 
 COUNTER = ("cf", "countCol")
@@ -99,3 +99,15 @@ def test_scan_with_equal_bounds_reads_the_row(spark, tables):
     one = cells.scan(table, "row-hot-1", "row-hot-1").collect()
     assert one and {r.row_key for r in one} == {"row-hot-1"}
     assert cells.scan(table).count() == table.count()
+
+
+def test_counters_of_any_length_add_up_exactly(spark):
+    # Made-up counters; several exceed the 38 digits of Spark's decimals.
+    stored = {"a": "9" * 40, "b": "-" + "7" * 55, "c": "007", "d": "abc", "e": "1" + "0" * 54, "f": "5", "g": "-3"}
+    puts = {"a": ["5"], "b": ["8" * 40, "-1"], "d": ["4"], "e": ["-1"], "f": ["-12"], "g": ["3"], "h": ["1" * 40]}
+    table = spark.createDataFrame([(k, *COUNTER, v) for k, v in stored.items()], "row_key string, family string, qualifier string, value string")
+    rows = [(n, n, "put", k, *COUNTER, v) for n, (k, v) in enumerate((k, v) for k, vs in puts.items() for v in vs)]
+    log = spark.createDataFrame(rows, "seq long, request_id long, op string, row_key string, family string, qualifier string, value string")
+    expected = {k: str((int(stored[k]) if _is_int(stored.get(k)) else 0) + sum(map(int, puts[k]))) if k in puts else stored[k] for k in stored | puts}
+    for snapshot in (cells.accumulate(table, log)[0], cells.apply_mutations(table, log)[0]):
+        assert {r.row_key: r.value for r in snapshot.collect()} == expected

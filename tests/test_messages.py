@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from kiln.functions.hashing import murmur2
 from kiln.plans import messages, payloads
 

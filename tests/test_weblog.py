@@ -148,3 +148,15 @@ def test_facts_round_trip_keeps_day_as_text(spark, tables):
     assert all(len(r.day) == 8 for r in facts.select("day").distinct().collect())
     plan = facts.where(F.col("day") == "20240302")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_hit_time_does_not_follow_clock_changes_of_the_session(spark):
+    # Made-up line at the hour when New York sets its clocks back.
+    line = '1.2.3.4 - - [03/Nov/2024:14:30:00 +0800] "GET / HTTP/1.1" 200 5 "h" "http://x/" "-" "agent" "-" "-"'
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        parsed = weblog.parse_access_lines(spark.createDataFrame([(line,)], "line string")).select("time").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert parsed.time == "2024-11-03 14:30:00"

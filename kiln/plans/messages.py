@@ -266,13 +266,13 @@ def delivery_success_rate_job(spark, tables):
 
 
 def partition_by_key_job(spark, tables, out: str | None = None):
-    """Targets computed and the records stored grouped by target, each target's
-    rows written together by one task."""
+    """Targets computed and the records stored by target. Spark gathers each
+    target's rows into few files and splits a large target over several tasks."""
     out = out or run_dir(spark, "partition-by-key")
     n = 4
     targeted = partition_by_key(_log(spark, tables), n)
     path = os.path.join(out, "by_target")
-    targeted.repartitionById(n, F.col("target")).write.mode("overwrite").partitionBy("target").parquet(path)
+    targeted.hint("rebalance", "target").write.mode("overwrite").partitionBy("target").parquet(path)
     return spark.read.schema(
         "topic string, partition int, offset bigint, target int"
     ).parquet(path).select(*TP, "offset", "target")

@@ -9,9 +9,10 @@ optional step in between.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,6 +22,7 @@ from kiln.operators.columns import with_computed
 from kiln.operators.joins import range_lookup
 from kiln.operators.ranking import top_n
 from kiln.session import read_table, run_dir
+from kiln.sources.jdbc import replace_days
 
 # Site whose pages are classified, and addresses whose hits are noise.
 SITE = "http://www.learnhub.example/"
@@ -46,6 +48,21 @@ FACT_SCHEMA = StructType(
     ]
 )
 STAGED_COLUMNS = ("time", "url", "traffic", "ip")
+BAD_TRAFFIC = "traffic is not an integer"
+# Stored loads: facts and rejected lines side by side, told apart by ``status``.
+STORED_SCHEMA = StructType(
+    FACT_SCHEMA.fields + [StructField(c, StringType()) for c in ("line", "reject_reason", "status", "load")]
+)
+# Database table of each report, with the columns that it holds.
+REPORT_TABLES = {
+    "video": ("day_video_access_topn_stat", ("day", "cms_id", "value")),
+    "city": ("day_video_city_access_topn_stat", ("day", "city", "cms_id", "value", "times_rank")),
+    "traffic": ("day_video_traffics_topn_stat", ("day", "cms_id", "value")),
+    "article": ("day_article_access_topn_stat", ("day", "cms_id", "value")),
+    "code": ("day_code_access_topn_stat", ("day", "cms_id", "value")),
+    "ip": ("day_ip_access_topn_stat", ("day", "ip", "value")),
+}
+REPORT_COLUMN_TYPES = {"day": "VARCHAR(8)", "city": "VARCHAR(200)", "ip": "VARCHAR(200)"}
 
 
 def render_at_offset(ts: Column, offset: str) -> Column:
@@ -81,6 +98,11 @@ def parse_access_lines(lines: DataFrame, offset: str = PUBLISH_OFFSET) -> DataFr
     return with_computed(parsed, fields).drop("_tok", "_ts")
 
 
+def is_noise(blocked_ips=BLOCKED_IPS) -> Column:
+    """Hits from a blocked address or without a referer."""
+    return F.col("ip").isin(*blocked_ips) | (F.col("url") == "-")
+
+
 def stage_access_lines(lines: DataFrame, blocked_ips=BLOCKED_IPS) -> tuple[DataFrame, DataFrame]:
     """First stage: ``(staged, rejects)``.
 
@@ -90,7 +112,7 @@ def stage_access_lines(lines: DataFrame, blocked_ips=BLOCKED_IPS) -> tuple[DataF
     """
     parsed = parse_access_lines(lines)
     ok = parsed.where(F.col("reject_reason").isNull())
-    staged = ok.where(~F.col("ip").isin(*blocked_ips) & (F.col("url") != "-")).select(*STAGED_COLUMNS)
+    staged = ok.where(~is_noise(blocked_ips)).select(*STAGED_COLUMNS)
     rejects = parsed.where(F.col("reject_reason").isNotNull()).drop("ip", "url", "traffic", "time")
     return staged, rejects
 
@@ -120,49 +142,44 @@ def classify_content(df: DataFrame, url: str = "url", site: str = SITE) -> DataF
     return with_computed(pieces, out).drop("_pieces")
 
 
-def build_facts(
-    staged: DataFrame, geo_ranges: DataFrame | None, site: str = SITE, default_region: str = UNKNOWN_REGION
-) -> tuple[DataFrame, DataFrame]:
-    """Second stage: ``(facts, rejects)`` from staged hits.
+def is_whole_number(text: Column) -> Column:
+    return text.rlike("^[+-]?[0-9]+$") & text.try_cast("long").isNotNull()
+
 
-    Hits whose traffic is not a decimal integer are rejected. ``city`` comes
-    from a left range join of the IPv4 address against ``geo_ranges``
-    (``lo, hi, region``); pass ``None`` to skip the join when no region is
-    needed, which leaves ``city`` null.
+def to_facts(
+    hits: DataFrame, geo_ranges: DataFrame | None, site: str = SITE, default_region: str = UNKNOWN_REGION, keep=()
+) -> DataFrame:
+    """Staged hits as rows of the fact table, followed by the columns in ``keep``.
+
+    ``city`` comes from a left range join of the IPv4 address against
+    ``geo_ranges`` (``lo, hi, region``); pass ``None`` to skip the join when no
+    region is needed, which leaves ``city`` null.
     """
-    traffic_ok = F.col("traffic").rlike("^[+-]?[0-9]+$") & F.col("traffic").try_cast("long").isNotNull()
-    rejects = staged.where(~traffic_ok).withColumn("reject_reason", F.lit("traffic is not an integer"))
-    typed = classify_content(staged.where(traffic_ok), "url", site).select(
+    typed = classify_content(hits, "url", site).select(
         "url",
         "cms_type",
         "cms_id",
-        F.col("traffic").cast("long").alias("traffic"),
+        F.col("traffic").try_cast("long").alias("traffic"),
         "ip",
         "time",
         F.replace(F.substring("time", 1, 10), F.lit("-"), F.lit("")).alias("day"),
+        *keep,
     )
     if geo_ranges is None:
         with_city = typed.withColumn("city", F.lit(None).cast("string"))
     else:
         with_city = range_lookup(typed, ipv4_to_long(F.col("ip")), geo_ranges, "region", "city", default_region)
-    return with_city.select(*FACT_SCHEMA.fieldNames()), rejects
-
+    return with_city.select(*FACT_SCHEMA.fieldNames(), *keep)
 
-def write_facts(facts: DataFrame, path: str) -> None:
-    """Store facts as Parquet partitioned by ``day``, replacing only the days
-    present in ``facts`` (dynamic partition overwrite)."""
-    (
-        facts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
 
-
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored facts; the explicit schema keeps ``day`` as text
-    (partition inference would turn ``20240301`` into a number)."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path)
+def build_facts(
+    staged: DataFrame, geo_ranges: DataFrame | None, site: str = SITE, default_region: str = UNKNOWN_REGION
+) -> tuple[DataFrame, DataFrame]:
+    """Second stage: ``(facts, rejects)`` from staged hits. Hits whose traffic
+    is not a decimal integer are rejected."""
+    traffic_ok = is_whole_number(F.col("traffic"))
+    rejects = staged.where(~traffic_ok).withColumn("reject_reason", F.lit(BAD_TRAFFIC))
+    return to_facts(staged.where(traffic_ok), geo_ranges, site, default_region), rejects
 
 
 def _ranked(df: DataFrame, report: str, by: list[str], value: str, tie: str, n: int) -> DataFrame:
@@ -256,39 +273,61 @@ def stage_job(spark: SparkSession, tables: str, out: str | None = None) -> DataF
 def facts_and_rejects(lines: DataFrame, geo_ranges: DataFrame, site: str = SITE) -> DataFrame:
     """Both stages in one pass: every line that is not noise, with the eight
     fact columns, ``status`` (``fact`` or ``rejected``) and, for rejects, the
-    raw ``line`` and a ``reject_reason``. Storing this one dataset partitioned
-    by status and day writes facts and rejects from a single scan."""
-    parsed = parse_access_lines(lines)
-    noise = F.col("reject_reason").isNull() & (F.col("ip").isin(*BLOCKED_IPS) | (F.col("url") == "-"))
-    kept = parsed.where(~noise)
-    traffic_ok = F.col("traffic").rlike("^[+-]?[0-9]+$") & F.col("traffic").try_cast("long").isNotNull()
-    checked = with_computed(kept, {"_reason": F.coalesce(
-        F.col("reject_reason"), F.when(~traffic_ok, F.lit("traffic is not an integer")))})
-    typed = classify_content(checked, "url", site).select(
-        "url", "cms_type", "cms_id", F.col("traffic").try_cast("long").alias("traffic"), "ip", "time",
-        F.replace(F.substring("time", 1, 10), F.lit("-"), F.lit("")).alias("day"),
-        F.when(F.col("_reason").isNotNull(), F.col("line")).alias("line"),
-        F.col("_reason").alias("reject_reason"),
-        F.when(F.col("_reason").isNull(), F.lit("fact")).otherwise(F.lit("rejected")).alias("status"),
+    raw ``line`` and a ``reject_reason``."""
+    parsed = parse_access_lines(lines).where(F.col("reject_reason").isNotNull() | ~is_noise())
+    bad_traffic = F.when(~is_whole_number(F.col("traffic")), F.lit(BAD_TRAFFIC))
+    checked = with_computed(
+        parsed.withColumnRenamed("reject_reason", "_malformed"),
+        {"reject_reason": F.coalesce("_malformed", bad_traffic)},
+    )
+    rejected = F.col("reject_reason").isNotNull()
+    marked = checked.withColumn("line", F.when(rejected, F.col("line"))).withColumn(
+        "status", F.when(rejected, F.lit("rejected")).otherwise(F.lit("fact"))
     )
-    with_city = range_lookup(typed, ipv4_to_long(F.col("ip")), geo_ranges, "region", "city", UNKNOWN_REGION)
-    return with_city.select(*FACT_SCHEMA.fieldNames(), "line", "reject_reason", "status")
+    return to_facts(marked, geo_ranges, site, keep=("line", "reject_reason", "status"))
 
 
-def facts_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Second stage as a job: stores day-partitioned facts and the rejects of
-    both stages in one pass (``status=fact`` and ``status=rejected``) and
-    returns the stored facts."""
-    out = out or run_dir(spark, "access-facts")
-    path = os.path.join(out, "facts")
-    both = facts_and_rejects(access_lines(spark, tables), read_table(spark, tables, "geo_ranges"))
+def store_load(lines: DataFrame, geo_ranges: DataFrame, path: str, load: str) -> None:
+    """Adds one load of raw lines to the stored facts and rejects, in one pass.
+
+    Files are partitioned by status, load and day, a few for each day. Storing a
+    load again replaces its days; other loads and days stay as they are.
+    """
     (
-        both.write.mode("overwrite")
+        facts_and_rejects(lines, geo_ranges)
+        .withColumn("load", F.lit(load))
+        .hint("rebalance", "status", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "day")
+        .partitionBy("status", "load", "day")
         .parquet(path)
     )
-    return read_facts(spark, os.path.join(path, "status=fact"))
+
+
+def read_stored(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """Stored rows of one status; the explicit schema keeps ``day`` as text
+    (partition inference would turn ``20240301`` into a number)."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("status") == status)
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Facts of all loads; empty when no load held a valid hit."""
+    return read_stored(spark, path, "fact").select(*FACT_SCHEMA.fieldNames())
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected lines of all loads with the reason: ``load, line, reject_reason``."""
+    return read_stored(spark, path, "rejected").select("load", "line", "reject_reason")
+
+
+def facts_job(spark: SparkSession, tables: str, out: str | None = None, load: str | None = None) -> DataFrame:
+    """Second stage as a job: stores day-partitioned facts and the rejects of
+    both stages under ``out`` and returns the stored facts. ``load`` names the
+    delivery, by default after the folder of tables."""
+    path = os.path.join(out or run_dir(spark, "access-facts"), "facts")
+    load = load or os.path.basename(os.path.normpath(tables))
+    store_load(access_lines(spark, tables), read_table(spark, tables, "geo_ranges"), path, load)
+    return read_facts(spark, path)
 
 
 def facts_scan_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -296,22 +335,55 @@ def facts_scan_job(spark: SparkSession, tables: str) -> DataFrame:
     return facts_job(spark, tables)
 
 
-def reports_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Third stage as a job: rankings from the stored facts, written as report
-    tables partitioned by report and day, replacing only the days written."""
-    out = out or run_dir(spark, "access-reports")
-    facts = facts_job(spark, tables, out)
-    reports = daily_reports(facts)
-    path = os.path.join(out, "reports")
-    (
-        reports.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report", "day")
-        .parquet(path)
+def fact_days(facts: DataFrame) -> list[str]:
+    """Days that have facts, in order: one short value per day of the log."""
+    return [r.day for r in facts.select("day").distinct().orderBy("day").collect()]
+
+
+def publish_reports(
+    spark: SparkSession, facts: DataFrame, days: Sequence[str], url: str, properties: dict, out: str | None = None
+) -> None:
+    """Ranks the given days and publishes them in the six report tables of a
+    database. Only partitions of these days are read. Each day is swapped in all
+    six tables in one transaction, also where it has no new rows; other days stay."""
+    path = os.path.join(out or run_dir(spark, "access-reports"), "reports")
+    daily_reports(facts.where(F.col("day").isin(*days))).write.mode("overwrite").parquet(path)
+    ranked = spark.read.parquet(path).withColumnRenamed("rank", "times_rank")
+    new_rows = {table: ranked.where(F.col("report") == report).select(*columns)
+                for report, (table, columns) in REPORT_TABLES.items()}
+    replace_days(spark, new_rows, days, url, properties, REPORT_COLUMN_TYPES)
+
+
+def published_tables(spark: SparkSession, url: str, properties: dict) -> DataFrame:
+    """Rows of the six report tables: ``table_name, day, city, cms_id, ip, value,
+    times_rank``, null where a table lacks the column."""
+    parts = [
+        spark.read.jdbc(url, table, properties=properties).select(F.lit(table).alias("table_name"), *columns)
+        for table, columns in REPORT_TABLES.values()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "table_name", "day", "city", "cms_id", "ip", "value", "times_rank"
     )
-    return spark.read.schema(
-        "city string, rank int, cms_id bigint, ip string, value bigint, report string, day string"
-    ).parquet(path).select("report", "day", "city", "rank", "cms_id", "ip", "value")
+
+
+def published_reports(spark: SparkSession, url: str, properties: dict) -> DataFrame:
+    """The published rankings in the form of :func:`daily_reports`; ranks follow
+    from the values, as only the regional table stores them."""
+    names = F.create_map(*[F.lit(x) for report, (table, _) in REPORT_TABLES.items() for x in (table, report)])
+    rows = published_tables(spark, url, properties).withColumn("report", names[F.col("table_name")])
+    order = Window.partitionBy("report", "day", "city").orderBy(F.col("value").desc(), "cms_id", "ip")
+    return rows.select("report", "day", "city", F.row_number().over(order).alias("rank"), "cms_id", "ip", "value")
+
+
+def reports_job(
+    spark: SparkSession, tables: str, url: str, properties: dict, days: Sequence[str] | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Third stage as a job: stores the facts, publishes the reports of ``days``
+    (by default of every day with a fact) and returns what is published."""
+    facts = facts_job(spark, tables, out)
+    publish_reports(spark, facts, fact_days(facts) if days is None else days, url, properties, out)
+    return published_reports(spark, url, properties)
 
 
 def visitors_approx(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -336,18 +408,17 @@ def traffic_percentiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _facts_plan(spark: SparkSession, tables: str) -> DataFrame:
+def _facts_without_region(spark: SparkSession, tables: str) -> DataFrame:
     staged, _ = stage_access_lines(access_lines(spark, tables))
-    facts, _ = build_facts(staged, read_table(spark, tables, "geo_ranges"))
-    return facts
+    return build_facts(staged, None)[0]
 
 
 def visitors_job(spark: SparkSession, tables: str) -> DataFrame:
-    return visitors_approx(_facts_plan(spark, tables))
+    return visitors_approx(_facts_without_region(spark, tables))
 
 
 def percentiles_job(spark: SparkSession, tables: str) -> DataFrame:
-    return traffic_percentiles(_facts_plan(spark, tables))
+    return traffic_percentiles(_facts_without_region(spark, tables))
 
 
 TOP_VIDEOS_SQL = r"""

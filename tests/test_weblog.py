@@ -1,10 +1,16 @@
 """Access-log stages on hand-made lines, including malformed ones."""
 
-from datetime import datetime
+import os
+import re
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from support import rows_of
 from kiln.plans import weblog
+from kiln.session import run_dir
+from kiln.sources import jdbc
 
 SITE = weblog.SITE
 
@@ -147,7 +153,7 @@ def test_facts_round_trip_keeps_day_as_text(spark, tables):
     assert dict(facts.dtypes)["day"] == "string"
     assert all(len(r.day) == 8 for r in facts.select("day").distinct().collect())
     plan = facts.where(F.col("day") == "20240302")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*\(day#\d+ = 20240302\)", plan)
 
 
 def test_hit_time_does_not_follow_clock_changes_of_the_session(spark):
@@ -160,3 +166,48 @@ def test_hit_time_does_not_follow_clock_changes_of_the_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert parsed.time == "2024-11-03 14:30:00"
+
+
+def test_loads_keep_their_rejects_and_replace_only_themselves(spark):
+    path = os.path.join(run_dir(spark, "loads"), "facts")
+    geo = spark.createDataFrame([], "lo long, hi long, region string")
+    weblog.store_load(lines_df(spark, ["short", line(traffic="-")]), geo, path, "a")
+    assert weblog.read_facts(spark, path).count() == 0
+    for _ in range(2):
+        weblog.store_load(lines_df(spark, ["also short", line()]), geo, path, "b")
+    assert weblog.read_facts(spark, path).count() == 1
+    assert rows_of(weblog.read_rejects(spark, path).collect()) == [
+        ("a", line(traffic="-"), weblog.BAD_TRAFFIC),
+        ("a", "short", "fewer than 12 fields"),
+        ("b", "also short", "fewer than 12 fields"),
+    ]
+
+
+@pytest.fixture
+def database():
+    return f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_published_reports_replace_only_chosen_days(spark, tables, database):
+    facts = weblog.facts_job(spark, tables)
+    first, second, *_ = weblog.fact_days(facts)
+    weblog.publish_reports(spark, facts, [first, second], *database)
+    want = rows_of(weblog.daily_reports(facts.where(F.col("day").isin(first, second))).collect())
+    assert rows_of(weblog.published_reports(spark, *database).collect()) == want
+    weblog.publish_reports(spark, facts.where("false"), [second], *database)
+    assert rows_of(weblog.published_reports(spark, *database).collect()) == [r for r in want if r[1] == first]
+
+
+def test_a_failed_swap_leaves_the_old_rows_of_all_tables(spark, database):
+    def rows(value):
+        return spark.createDataFrame([("20240301", value)], "day string, value long")
+
+    types = {"day": "VARCHAR(8)"}
+    jdbc.replace_days(spark, {"one": rows(1), "two": rows(1)}, ["20240301"], *database, types)
+    connection = jdbc.connect(spark, *database)
+    connection.createStatement().executeUpdate('ALTER TABLE two ADD CHECK ("value" < 5)')
+    connection.close()
+    with pytest.raises(Exception, match="constraint"):
+        jdbc.replace_days(spark, {"one": rows(9), "two": rows(9)}, ["20240301"], *database, types)
+    for table in ("one", "two"):
+        assert [r[1] for r in spark.read.jdbc(database[0], table, properties=database[1]).collect()] == [1]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.session import run_dir
+
 # Largest estimated size of a side shipped whole to every task. Plan estimates
 # of file scans count compressed bytes, so the limit leaves room for expansion.
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
@@ -27,6 +29,15 @@ def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Data
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back. Its size is then the
+    measured one, which :func:`maybe_broadcast` can rely on, where a plan with a
+    filter or a grouping counts as large as its sources."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def left_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
     """Equi-join that keeps every left row; duplicate keys multiply and misses
     keep SQL null. The planner chooses a shuffle or broadcast join by size."""

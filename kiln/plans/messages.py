@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.functions.binary import be_bytes_to_long
 from kiln.functions.hashing import murmur2_partition
 from kiln.functions.text import words
-from kiln.operators.joins import maybe_broadcast
+from kiln.operators.joins import maybe_broadcast, stored
 from kiln.operators.ranking import global_rank
 from kiln.session import read_table, run_dir
 
@@ -52,10 +52,10 @@ def select_messages(
 def offset_range(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Records with ``from_offset <= offset < until_offset`` of their partition.
 
-    The range table has one row per partition, so it is broadcast when its size
-    is proven small and the log is never shuffled.
+    The range table has one row per partition. It is stored first, so that its
+    measured size decides on the broadcast and the log is not shuffled.
     """
-    r = maybe_broadcast(ranges.select(*TP, "from_offset", "until_offset"))
+    r = maybe_broadcast(stored(ranges.select(*TP, "from_offset", "until_offset"), "offset-ranges"))
     joined = log.join(r, TP)
     return joined.where((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))).drop(
         "from_offset", "until_offset"
@@ -78,8 +78,9 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 
 def replay_from_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each group's records from its committed position on."""
-    positions = maybe_broadcast(latest_commits(commits))
+    """Each group's records from its committed position on. Positions are one
+    row per group and partition, and stored first, as in :func:`offset_range`."""
+    positions = maybe_broadcast(stored(latest_commits(commits), "positions"))
     joined = log.select(*TP, "offset").join(positions, TP)
     return joined.where(F.col("offset") >= F.col("position")).select("group", *TP, "offset")
 
@@ -137,9 +138,10 @@ def consumer_lag(log: DataFrame, commits: DataFrame, members: DataFrame) -> Data
 
 
 def ttl_filter(log: DataFrame, as_of: datetime, ttl_ms: int) -> DataFrame:
-    """Records strictly younger than ``ttl_ms`` at ``as_of``; future ones pass."""
-    age = F.unix_millis(_instant(as_of)) - F.unix_millis("timestamp")
-    return log.where(age < ttl_ms)
+    """Records strictly younger than ``ttl_ms`` at ``as_of``, in whole
+    milliseconds; future ones pass. The constant bound reaches the scan."""
+    as_of_ms = int(as_of.timestamp()) * 1000 + as_of.microsecond // 1000
+    return log.where(F.col("timestamp") >= F.timestamp_millis(F.lit(as_of_ms - ttl_ms + 1)))
 
 
 def header_ttl_seconds(headers: str = "headers", name: str = "ttl") -> Column:

@@ -3,6 +3,7 @@ line files tagged by path, and consolidation of many small files."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,22 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", True).json(path)
 
 
+def write_for_replay(df: DataFrame, path: str, files: int, *order: str) -> None:
+    """Store rows as ``files`` Parquet files for a stream to read in ``order``.
+
+    A file stream takes files by modification time, which parallel tasks leave
+    to chance; here the times follow the order, one second apart.
+    """
+    df.repartitionByRange(files, *order).write.parquet(path)
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((f.getPath() for f in fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "part-*"))), key=str)
+    start = int(time.time()) - len(parts)
+    for second, part in enumerate(parts):
+        fs.setTimes(part, (start + second) * 1000, -1)
+
+
 def tag_by_path(lines: DataFrame, path_col: str, tags: Sequence[tuple[str, str]]) -> DataFrame:
     """Assign each line to a logical table by a substring of its file path;
     the first matching ``(substring, tag)`` wins and unmatched files are

@@ -6,6 +6,7 @@ import pytest
 
 from support import rows_of
 from kiln.functions.hashing import murmur2
+from kiln.operators import joins
 from kiln.plans import messages, payloads
 
 
@@ -129,3 +130,20 @@ def test_protobuf_round_trip_and_rejects(spark, tables):
     for broken in (b"\x0a\x05ab", b"\x08", b"\x0d\x00\x00\x00\x00", b"\x0a\x01\xff"):
         with pytest.raises(payloads.MalformedMessage):
             payloads.parse_string_fields(broken, (1, 2))
+
+
+def test_small_tables_are_broadcast_by_measured_size(spark, tables_01, monkeypatch):
+    log = messages._log(spark, tables_01)
+    commits = messages.read_table(spark, tables_01, "group_commits")
+    ranges = messages.offset_bounds(log).selectExpr(*messages.TP, "first_offset as from_offset", "next_offset as until_offset")
+    # Below the estimate of the grouped log, above the size of the stored ranges.
+    monkeypatch.setattr(joins.maybe_broadcast, "__defaults__", (5000,))
+    assert joins.estimated_bytes(ranges) > 5000
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (messages.offset_range(log, ranges), messages.replay_from_commits(log, commits)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

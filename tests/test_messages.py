@@ -147,3 +147,17 @@ def test_small_tables_are_broadcast_by_measured_size(spark, tables_01, monkeypat
             assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_prefix_and_rate(spark):
+    def at(minute, second):
+        return datetime(2024, 3, 1, 10, minute, second, tzinfo=timezone.utc)
+
+    log = spark.createDataFrame(
+        [("t", at(0, 0), b"\xff"), ("t", at(0, 59), None), ("t", at(1, 0), b"x"), ("u", at(1, 5), b"")],
+        "topic string, timestamp timestamp, value binary",
+    )
+    values = [r.value and bytes(r.value) for r in messages.prefix_value(log, "é-").collect()]
+    assert values == ["é-".encode() + b"\xff", None, "é-x".encode(), "é-".encode()]
+    rates = messages.message_rate(log).selectExpr("topic", "unix_seconds(minute_start) % 3600 div 60", "messages", "per_second")
+    assert rows_of(rates.collect()) == [("t", 0, 2, round(2 / 60, 9)), ("t", 1, 1, round(1 / 60, 9)), ("u", 1, 1, round(1 / 60, 9))]

@@ -67,7 +67,7 @@ def parse_dimension_lines(lines: DataFrame, sep: str = "\t") -> tuple[DataFrame,
 def lookup_last_wins(facts: DataFrame, fact_key: str, dim: DataFrame, out_col: str) -> DataFrame:
     """Map-side left lookup: the latest line (largest ``line_no``) of each key
     wins, so facts never multiply. The reduced dimension is broadcast only when
-    its row count is proven small; otherwise the planner shuffles."""
+    its estimated size is small; otherwise the planner shuffles."""
     latest = last_wins(dim, ["key"], "line_no").select("key", F.col("name").alias(out_col))
     return facts.join(maybe_broadcast(latest), facts[fact_key] == latest["key"], "left").drop("key")
 

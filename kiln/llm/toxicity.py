@@ -5,11 +5,13 @@ bytes, with word-boundary marks) and of the word itself, hashed to a fixed
 table. A window of consecutive words is the average of its words, and a softmax
 over two classes scores it; a text is as toxic as its most toxic window, so a
 single insult counts as much in a long text as in a short one. Vectors and
-softmax are trained together in numpy. A misspelt insult that no training text
-holds still shares most n-gram vectors with the spelling that one did.
+softmax are trained together in numpy until the loss settles. A penalty on long
+vectors keeps the model from learning single texts by their rare words. A
+misspelt insult that no training text holds still shares most n-gram vectors
+with the spelling that one did.
 
-Training reads a bounded number of labelled texts (``sample``); scoring reads
-every text in full.
+Training runs in one process and reads at most ``SAMPLE`` labelled texts, by
+default; scoring reads every text in full.
 """
 
 from __future__ import annotations
@@ -26,9 +28,13 @@ from kiln.session import read_table
 
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
-WINDOW = 8
+WINDOW = 2  # an insult is a word or two; more words around it would dilute it
 DIMENSIONS = 8
-SAMPLE = 3_000
+SAMPLE = 10_000
+TOXIC_WEIGHT = 4.0  # of a toxic text in the loss, as toxic texts are rare
+PENALTY = 1e-5
+WARM_UP = 40  # steps on whole texts
+SETTLING, SETTLED = 100, 0.003  # training ends when so many steps lower the mean loss by less than this
 THRESHOLD = 0.3
 
 _ASCII = np.arange(256)
@@ -96,71 +102,72 @@ def _window_scores(w: Words, word_scores: np.ndarray, n_texts: int) -> tuple[np.
     return has, best, hit[at]
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 60, rate: float = 0.05, seed: int = 7) -> Model:
-    """Trains subword vectors and the softmax together, by full-batch Adam.
+def train(texts: list[str], toxic: np.ndarray, steps: int = 1_000, rate: float = 0.02, seed: int = 7) -> Model:
+    """Trains subword vectors and the softmax together, by Adam; every step reads one block of texts.
 
-    The first epochs use the average of the whole text, which finds the telling
-    words; later ones use each text's most toxic window. Without both classes
-    the model gives every text the share of toxic texts.
+    The first steps use the average of the whole text, which finds the telling
+    words; later ones use each text's most toxic window, until the loss settles
+    or ``steps`` are over. Toxic texts weigh more, so scores lie above the plain
+    probability. Without both classes the model gives every text the share of
+    toxic texts.
     """
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3))
     prior = float(np.log(share / (1 - share)))
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS), prior)
-    seen, codes, texts_of, per_text = {}, [], [], []
-    subwords, counts = [], []
-    at = 0
-    for block, w, code, hashes, sub, n in _distinct(pa.array(texts, pa.string())):
-        new = np.array([h not in seen for h in hashes.tolist()], bool)
-        for h in hashes[new].tolist():
-            seen[h] = len(seen)
-        subwords.append(sub[np.repeat(new, n)])
-        counts.append(n[new])
-        codes.append(np.array([seen[h] for h in hashes.tolist()], np.int64)[code] if len(code) else code)
-        texts_of.append(w.text + at)
-        per_text.append(w.counts)
-        at += len(block)
-    subwords, counts, code = np.concatenate(subwords), np.concatenate(counts), np.concatenate(codes)
-    if not len(code):
+    batches = []
+    for block, w, code, _, subwords, counts in _distinct(pa.array(texts, pa.string())):
+        if len(code):
+            # All batches stay in memory, so only what a step needs is kept, in 32 bits.
+            code = code.astype(np.int32)
+            w = Words(code, code, w.text.astype(np.int32), code, w.counts)
+            batches.append((w, code, subwords.astype(np.int32), counts, np.cumsum(counts) - counts, toxic[block.first : block.first + len(block)] > 0))
+    if not batches:
         return Model(np.zeros(BUCKETS), prior)
-    begin = np.cumsum(counts) - counts
-    w = Words(code, code, np.concatenate(texts_of), code, np.concatenate(per_text))
-    used, subwords = np.unique(subwords, return_inverse=True)
-    owner = np.repeat(np.arange(len(counts)), counts)
 
     random = np.random.default_rng(seed)
-    parts = {"vectors": random.normal(0, 0.1, (DIMENSIONS, len(used))), "softmax": random.normal(0, 0.5, DIMENSIONS), "bias": np.array([prior])}
+    parts = {"vectors": random.normal(0, 0.1, (DIMENSIONS, BUCKETS)), "softmax": random.normal(0, 0.5, DIMENSIONS), "bias": np.array([prior])}
+    parts = {k: v.astype(np.float32) for k, v in parts.items()}
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in parts.items()}
-    target = toxic.astype(float)
-    for epoch in range(epochs):
+    losses: list[float] = []
+    span = -(-SETTLING // len(batches)) * len(batches)  # whole passes over the texts
+    for step in range(steps):
+        if step >= WARM_UP + 2 * span and np.mean(losses[-2 * span : -span]) - np.mean(losses[-span:]) < SETTLED:
+            break
+        w, code, subwords, counts, begin, target = batches[step % len(batches)]
         vectors, softmax = parts["vectors"], parts["softmax"]
         # A word's logit is linear in its vector, so the vectors are folded before they are averaged.
         scores = np.add.reduceat((softmax @ vectors)[subwords], begin) / counts
-        if epoch < epochs // 4:
+        if step < WARM_UP:
             has = np.flatnonzero(w.counts)
             start, length = (np.cumsum(w.counts) - w.counts)[has], w.counts[has]
         else:
-            has, _, start = _window_scores(w, scores[code], len(texts))
+            has, _, start = _window_scores(w, scores[code], len(target))
             length = np.minimum(WINDOW, w.counts[has])
         picked = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
         bag = np.repeat(np.arange(len(has)), length)
         logit = np.bincount(bag, scores[code[picked]]) / length + parts["bias"][0]
-        error = (1 / (1 + np.exp(-logit)) - target[has]) / len(has)
+        weight = np.where(target[has], TOXIC_WEIGHT, 1.0)
+        weight /= weight.sum()
+        losses.append(float(weight @ np.logaddexp(0, np.where(target[has], -logit, logit))))
+        error = (1 / (1 + np.exp(-logit)) - target[has]) * weight
         pull = np.bincount(code[picked], (error / length)[bag], minlength=len(counts))
-        pull = np.bincount(subwords, (pull / counts)[owner], minlength=len(used))
-        gradient = {"softmax": vectors @ pull, "bias": np.array([error.sum()]), "vectors": softmax[:, None] * pull}
+        # Only the words of the picked windows pull on their subwords.
+        pulled = np.flatnonzero(pull)
+        size = counts[pulled]
+        at = np.repeat(begin[pulled] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        pull = np.bincount(subwords[at], np.repeat(pull[pulled] / size, size), minlength=BUCKETS).astype(np.float32)
+        gradient = {"softmax": vectors @ pull, "bias": np.array([error.sum()], np.float32), "vectors": softmax[:, None] * pull + np.float32(PENALTY) * vectors}
         for k, g in gradient.items():
             first, second = moment[k]
             first += 0.1 * (g - first)
             second += 0.01 * (g * g - second)
-            parts[k] -= rate * (first / (1 - 0.9 ** (epoch + 1))) / (np.sqrt(second / (1 - 0.99 ** (epoch + 1))) + 1e-9)
-    weights = np.zeros(BUCKETS)
-    weights[used] = parts["softmax"] @ parts["vectors"]
-    return Model(weights, float(parts["bias"][0]))
+            parts[k] -= rate * (first / (1 - 0.9 ** (step + 1))) / (np.sqrt(second / (1 - 0.99 ** (step + 1))) + 1e-9)
+    return Model((parts["softmax"] @ parts["vectors"]).astype(float), float(parts["bias"][0]))
 
 
 def score_texts(model: Model, column: pa.Array) -> np.ndarray:
-    """Probability of being toxic for every text; a text without words gets the model's bias alone."""
+    """The score of every text, 0 to 1; a text without words gets the model's bias alone."""
     logits = np.zeros(len(column))
     for block, w, code, _, sub, n in _distinct(column):
         if len(code):
@@ -177,11 +184,13 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """
     rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     rows = rows.orderBy(F.xxhash64("text"), "toxic").limit(sample).collect()
-    return train([r.text for r in rows], np.array([int(r.toxic) for r in rows], int))
+    texts, toxic = [r.text for r in rows], np.array([int(r.toxic) for r in rows], int)
+    del rows
+    return train(texts, toxic)
 
 
 def score(df: DataFrame, model: Model, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Adds ``score`` (probability of being toxic) and ``predicted`` (1 from the threshold on).
+    """Adds ``score`` (0 to 1, higher for more toxic texts) and ``predicted`` (1 from the threshold on).
 
     Null and empty texts get the model's bias alone. Equal texts get equal
     scores. Input columns with these two names are replaced.

@@ -123,6 +123,14 @@ def test_language_and_toxicity_on_held_out_documents(spark, tables_01):
     assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3]
 
 
+def test_toxic_texts_are_found_on_held_out_documents(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("toxic IS NOT NULL").select("doc_id", "toxic")
+    found = toxicity.toxicity_job(spark, tables).where("held_out").join(labels, "doc_id").groupBy("toxic").agg({"predicted": "avg"})
+    shares = {toxic: share for toxic, share in found.collect()}
+    assert shares[1] >= 0.85 and shares[0] <= 0.03, shares
+
+
 def test_language_of_texts_without_letters(spark):
     rows = [("the cat sat on the mat", "en"), ("der hund und die katze", "de")] * 5
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

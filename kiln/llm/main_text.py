@@ -3,9 +3,10 @@
 Tags of a page are tokens, told apart by their path of tags and classes. Tokens
 whose number of occurrences agrees on every page of a host form an equivalence
 class: they come from the same part of the host's template. Classes nest along
-the paths. The deepest template element that occurs once a page and still holds
-nearly all running text of the host is the slot of the article; what remains in
-that slot, without the template's own furniture, is the main text.
+the paths. Text that is the same on every page of a host belongs to the template.
+The deepest template element that occurs once a page and holds all other running
+text of the host, titles and leads included, is the slot of the article; what
+remains in that slot, without the template's own furniture, is the main text.
 
 An occurrence vector is never collected: pages add a hash of (page, count) to
 each token's signature, and equal signatures mean equal vectors. So a host of
@@ -15,19 +16,18 @@ any size is summed up map-side, one row per token and task.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from kiln.llm.urls import host_of
 from kiln.session import read_table
 
-SHARE = 0.9  # of the host's running text that the article's slot must hold
-
 # Elements whose content is never text of the article.
 _HIDDEN = "script style noscript template svg iframe object head title textarea select button form nav footer aside menu dialog".split()
 # Words in class, id or role that name furniture.
@@ -56,7 +56,7 @@ def _names(attributes: str) -> tuple[str, bool]:
     for name, *values in _NAMED.findall(attributes):
         value = "".join(values).lower()
         furniture = furniture or not _furniture.isdisjoint(_WORD.findall(value))
-        css = "." + ".".join(sorted(value.split())) if name.lower() == "class" and value.split() else css
+        css = "." + ".".join(sorted(value.replace("/", "|").split())) if name.lower() == "class" and value.split() else css
     return css, furniture
 
 
@@ -107,16 +107,18 @@ def walk(html: str) -> Iterator[tuple[str, list[tuple[str, str, bool]], str]]:
 
 
 def tokens(html: str) -> dict[str, list[int]]:
-    """Occurrences and characters of running text of every block element's path."""
+    """Occurrences of every block element's path, and size and CRC-32 of the running text directly in it.
+
+    Text outside of all block elements has the path "".
+    """
     found: dict[str, list[int]] = {}
     for kind, stack, content in walk(html):
         if kind == "open":
-            found.setdefault(content, [0, 0])[0] += 1
-        elif kind == "text" and stack and not stack[-1][2]:
-            size = len(content.strip())
-            for tag, path, _ in stack if size else ():
-                if tag not in _inline:
-                    found[path][1] += size
+            found.setdefault(content, [0, 0, 0])[0] += 1
+        elif kind == "text" and not (stack and stack[-1][2]) and (content := content.strip()):
+            entry = found.setdefault(next((path for tag, path, _ in reversed(stack) if tag not in _inline), ""), [0, 0, 0])
+            entry[1] += len(content)
+            entry[2] = zlib.crc32(content.encode("utf-8", "replace"), entry[2])
     return found
 
 
@@ -145,34 +147,38 @@ def article_slots(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
     """The path of the article's slot for every host: (host, slot).
 
     A slot belongs to an equivalence class of two tokens or more, stands on at
-    least half of the host's pages, once on each, and holds ``SHARE`` of the
-    host's running text. Of several, the deepest is taken.
+    least half of the host's pages, once on each, and holds all running text of
+    the host but what every page repeats. Of several, the deepest is taken. A
+    host without such an element has no slot.
     """
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total: dict[tuple[str, str], list[int]] = {}
             for host, page, content in zip(*(c.to_pylist() for c in batch.columns)):
-                for path, (count, size) in tokens(content or "").items():
-                    entry = total.setdefault((host, path), [0, 0, 0, 0])
+                for path, (count, size, text) in tokens(content or "").items():
+                    entry = total.setdefault((host, path), [0, 0, 0, 0, text, text])
                     entry[0] += 1
                     entry[1] += count
                     entry[2] += size
                     entry[3] ^= (page * 0x9E3779B97F4A7C15 + count * 0xBF58476D1CE4E5B9) * 0x94D049BB133111EB % (1 << 63)
+                    entry[4:] = min(entry[4], text), max(entry[5], text)
             keys, values = list(total), list(total.values())
-            columns = [pa.array([k[i] for k in keys], pa.string()) for i in (0, 1)] + [pa.array([v[i] for v in values], pa.int64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "pages", "occurrences", "size", "vector"])
+            columns = [pa.array([k[i] for k in keys], pa.string()) for i in (0, 1)] + [pa.array([v[i] for v in values], pa.int64()) for i in range(6)]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "pages", "occurrences", "size", "vector", "low", "high"])
 
     rows = pages.select(host_of(F.col(f"`{url}`")).alias("host"), F.xxhash64(F.col(f"`{url}`"), F.col(f"`{html}`")).alias("page"), F.col(f"`{html}`").alias("html"))
-    parts = rows.mapInArrow(summed, "host string, path string, pages long, occurrences long, size long, vector long")
+    parts = rows.mapInArrow(summed, "host string, path string, pages long, occurrences long, size long, vector long, low long, high long")
     sums = [F.sum(c).alias(c) for c in ("pages", "occurrences", "size")]
-    paths = parts.groupBy("host", "path").agg(*sums, F.bit_xor("vector").alias("vector"))
-    classes = paths.groupBy("host", "pages", "vector").agg(F.count(F.lit(1)).alias("members"), F.collect_set(F.when(F.col("pages") == F.col("occurrences"), F.struct("path", "size"))).alias("once"))
-    hosts = paths.groupBy("host").agg(F.max("pages").alias("of_pages"), F.max("size").alias("of_size"))
-    slots = classes.where("members > 1").select("host", "pages", F.explode("once").alias("token")).join(hosts, "host")
-    slots = slots.where((2 * F.col("pages") >= F.col("of_pages")) & (F.col("token.size") >= SHARE * F.col("of_size")) & (F.col("token.size") > 0))
-    depth = F.length("token.path") - F.length(F.replace("token.path", F.lit("/")))
-    return slots.groupBy("host").agg(F.max_by("token.path", F.struct(depth, "token.path")).alias("slot"))
+    paths = parts.groupBy("host", "path").agg(*sums, F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"))
+    by_host = Window.partitionBy("host")
+    paths = paths.withColumns({"of_pages": F.max("pages").over(by_host), "members": F.count(F.lit(1)).over(Window.partitionBy("host", "pages", "vector")), "key": F.concat("path", F.lit("/"))})
+    repeated = (F.col("pages") > 1) & (F.col("pages") == F.col("of_pages")) & (F.col("low") == F.col("high"))
+    own = F.when((F.col("size") > 0) & ~repeated, F.col("key"))
+    # What the first and the last path in order begin with, all paths between them begin with too.
+    paths = paths.withColumns({"first": F.min(own).over(by_host), "last": F.max(own).over(by_host)})
+    slots = paths.where("path <> '' AND members > 1 AND pages = occurrences AND 2 * pages >= of_pages AND startswith(first, key) AND startswith(last, key)")
+    return slots.groupBy("host").agg(F.max_by("path", F.length("path")).alias("slot"))
 
 
 @F.arrow_udf(StringType())

@@ -200,6 +200,16 @@ def test_main_text_of_template_pages(spark):
     assert found == {k: f"Title {k}\n\nFirst & bold part {k}\n\nSecond{k}" for k in range(4)} | {8: "", 9: "plain words"}
 
 
+def test_main_text_keeps_titles_and_leads_beside_the_body(spark):
+    long = "word " * 200
+    page = "<html><body><div class=legal>All rights reserved</div><article><h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>{1}{0}</p></div></article></body></html>"
+    rows = [(k, f"http://h.example/{k}", page.format(k, long)) for k in range(4)]
+    rows.append((4, "http://h.example/4", page.format(4, "").replace("Lead 4", f"Lead {long}4")))
+    rows.append((5, "http://one.example/", f"<html><body><nav>Home</nav><article><h1>Only title</h1><p>{long}</p></article></body></html>"))
+    found = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {k}\n\nLead {k}\n\n{long}{k}" for k in range(4)} | {4: f"Title 4\n\nLead {long}4\n\n4", 5: f"Only title\n\n{long.strip()}"}
+
+
 def test_archives_give_back_every_payload(spark):
     rows = [(1, "http://a", "é" * 1_500_000), (2, None, None), (3, "http://c", "copy " * 300), (-4, "http://d", "copy " * 300), (5, "http://e", "small")]
     chunks = warc.to_chunks(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")

@@ -1,6 +1,6 @@
 """Removes long byte strings that occur more than once in a corpus.
 
-A byte goes if it lies in a string of ``LENGTH`` bytes that also starts anywhere
+A byte goes if it lies in a string of ``length`` bytes that also starts anywhere
 else, in the same text or another. Suffixes are sorted column by column over
 many texts at once, as in the multi-document construction of a Burrows-Wheeler
 transform: each round puts one more symbol in front of every text, and updates
@@ -8,8 +8,8 @@ the order of the suffixes and the common prefixes of neighbours from those of
 the round before. No round compares strings.
 
 The texts of a corpus cannot be sorted in one place, so they are cut at anchors
-first. The anchor of a window of ``LENGTH`` bytes is the ``CORE``-byte string in
-it with the smallest hash. Equal windows have equal anchors at equal places, so
+first. The anchor of a window of ``length`` bytes is the string of half that length
+in it with the smallest hash. Equal windows have equal anchors at equal places, so
 only windows with a common anchor need to be sorted together, aligned at it.
 Anchors that occur once are dropped before any text moves. Where everything
 around an anchor is the same in two places, the whole stretch is repeated and
@@ -34,7 +34,6 @@ from kiln.llm.text import Block, blocks, range_hashes
 from kiln.session import read_table, run_dir
 
 LENGTH = 400
-CORE = 200
 MOST_ALIGNED = 20_000
 BUCKET_ROWS = 400_000
 
@@ -42,12 +41,12 @@ _PLACE_BITS = np.uint64(31)
 _ENTRY = np.dtype([("core", "<u8"), ("around", "<u8"), ("text_id", "<i8"), ("at", "<i4"), ("before", "<i2"), ("windows", "<i2")])
 
 
-def anchors(block: Block, length: int = LENGTH, core: int = CORE) -> tuple[np.ndarray, ...]:
+def anchors(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """The anchors of all windows of a block: (text index, place, first window, windows, core hash, hash of all they cover).
 
     Consecutive windows with the same anchor are one entry. Places are offsets in the block.
     """
-    data = block.data
+    data, core = block.data, length // 2
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(6))
     starts = np.arange(len(data) - core + 1)
@@ -73,21 +72,21 @@ def anchors(block: Block, length: int = LENGTH, core: int = CORE) -> tuple[np.nd
     return text[first], place, begin, windows, grams[place], range_hashes(data, begin, begin + windows - 1 + length)
 
 
-def repeated_anchors(df: DataFrame) -> DataFrame:
+def repeated_anchors(df: DataFrame, length: int = LENGTH) -> DataFrame:
     """Anchors of (text_id, text) that occur more than once, one row for each text and place.
 
     ``whole``: all the anchor's windows are repeated. ``aligned``: how many
     different surroundings the anchor has. ``sorted``: this row's surroundings
     take part in the sorting, for their own windows or as a copy for others.
     """
-    n_buckets = max(1, int(df.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // (LENGTH - CORE) // BUCKET_ROWS + 1)
+    n_buckets = max(1, int(df.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // (length - length // 2) // BUCKET_ROWS + 1)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text_id = batch.column(0).to_numpy()
             entries = [np.empty(0, _ENTRY)]
             for block in blocks(batch.column(1)):
-                text, place, begin, windows, core, around = anchors(block)
+                text, place, begin, windows, core, around = anchors(block, length)
                 entry = np.empty(len(text), _ENTRY)
                 entry["core"], entry["around"], entry["text_id"] = core, around, text_id[text + block.first]
                 entry["at"], entry["before"], entry["windows"] = place - block.offsets[text], place - begin, windows
@@ -168,13 +167,13 @@ def repeated_windows(group: np.ndarray, rows: list[bytes], before: np.ndarray, l
     return found
 
 
-def _ranges(places: np.ndarray, length: int = LENGTH) -> list[tuple[int, int]]:
+def _ranges(places: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Runs of consecutive window starts as byte ranges."""
     cut = np.flatnonzero(np.diff(places) > 1)
     return list(zip(places[np.append(0, cut + 1)].tolist(), (places[np.append(cut, len(places) - 1)] + length).tolist()))
 
 
-def _sort_bucket(table: pa.Table) -> pa.Table:
+def _sort_bucket(table: pa.Table, length: int) -> pa.Table:
     """Sorts the strings of one bucket, a bounded number of whole anchors at a time."""
     core = table.column("core").to_numpy()
     order = np.argsort(core, kind="stable")
@@ -187,28 +186,28 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
         near = beyond[beyond <= at + 4096]
         to = int(near[-1] if len(near) else beyond[0] if len(beyond) else len(order))
         to = len(order) if len(order) - at <= 4096 else to
-        found = repeated_windows(core[order][at:to], content[at:to], before[at:to])
+        found = repeated_windows(core[order][at:to], content[at:to], before[at:to], length)
         left = int(before[at:to].max())
         for k in np.flatnonzero(found.any(0)):
             places = np.flatnonzero(found[:, k]) - left + before[at + k] + begin[at + k]
-            out += [(int(text_id[at + k]), a, b) for a, b in _ranges(places)]
+            out += [(int(text_id[at + k]), a, b) for a, b in _ranges(places, length)]
         at = to
     return pa.table([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], names=["text_id", "start", "end"])
 
 
-def repeated_ranges(df: DataFrame) -> DataFrame:
+def repeated_ranges(df: DataFrame, length: int = LENGTH) -> DataFrame:
     """(text_id, ranges) for every text of (text_id, text) that holds repeated windows; ranges may overlap."""
     spark = df.sparkSession
     folder = run_dir(spark, "repeated-text")
-    repeated_anchors(df).write.parquet(f"{folder}/anchors")
+    repeated_anchors(df, length).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
     begin = F.col("at") - F.col("before")
-    whole = found.where("whole").select("text_id", begin.alias("start"), (begin + F.col("windows") - 1 + LENGTH).alias("end"))
+    whole = found.where("whole").select("text_id", begin.alias("start"), (begin + F.col("windows") - 1 + length).alias("end"))
 
     # The surroundings that have to be sorted, cut out of their texts.
     places = found.where("sorted").select("text_id", F.struct("core", begin.alias("begin"), "before", "windows", "aligned").alias("place"))
     places = places.groupBy("text_id").agg(F.collect_list("place").alias("places"))
-    cut = F.transform("places", lambda p: F.struct(p["core"].alias("core"), p["begin"].alias("begin"), p["before"].alias("before"), p["windows"].alias("windows"), p["aligned"].alias("aligned"), F.substring("bytes", (p["begin"] + 1).cast("int"), (p["windows"] + (LENGTH - 1)).cast("int")).alias("content")))
+    cut = F.transform("places", lambda p: F.struct(p["core"].alias("core"), p["begin"].alias("begin"), p["before"].alias("before"), p["windows"].alias("windows"), p["aligned"].alias("aligned"), F.substring("bytes", (p["begin"] + 1).cast("int"), (p["windows"] + (length - 1)).cast("int")).alias("content")))
     texts = df.join(places, "text_id").select("text_id", F.encode("text", "UTF-8").alias("bytes"), "places")
     strings = texts.select("text_id", F.explode(cut).alias("s")).select("text_id", "s.*").dropDuplicates(["text_id", "core", "begin"])
     strings.write.parquet(f"{folder}/strings")
@@ -216,14 +215,14 @@ def repeated_ranges(df: DataFrame) -> DataFrame:
     usual = strings.where(F.col("aligned") <= MOST_ALIGNED)
     n_buckets = usual.count() // MOST_ALIGNED + 1
     in_buckets = usual.withColumn("bucket", F.pmod(F.xxhash64("core"), F.lit(n_buckets)))
-    partly = in_buckets.groupBy("bucket").applyInArrow(_sort_bucket, "text_id long, start long, end long")
+    partly = in_buckets.groupBy("bucket").applyInArrow(lambda table: _sort_bucket(table, length), "text_id long, start long, end long")
 
     # Anchors with very many surroundings: every window by itself, found again by its hash.
     each = strings.where(F.col("aligned") > MOST_ALIGNED).withColumn("k", F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))))
-    window = F.substring("content", F.col("k") + 1, F.lit(LENGTH))
+    window = F.substring("content", F.col("k") + 1, F.lit(length))
     each = each.select("text_id", (F.col("begin") + F.col("k")).alias("start"), F.xxhash64(window).alias("h"), F.hash(window).alias("g"))
     again = each.groupBy("h", "g").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h", "g")
-    single = each.join(again, ["h", "g"]).select("text_id", "start", (F.col("start") + LENGTH).alias("end"))
+    single = each.join(again, ["h", "g"]).select("text_id", "start", (F.col("start") + length).alias("end"))
     return whole.union(partly).union(single).groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
@@ -255,8 +254,8 @@ def _cutter(with_text: bool):
     return cut.asNondeterministic()
 
 
-def remove_repeated(df: DataFrame, text: str = "text", with_text: bool = True) -> DataFrame:
-    """Adds what is left of every text without its repeated strings, and how much went.
+def remove_repeated(df: DataFrame, text: str = "text", length: int = LENGTH, with_text: bool = True) -> DataFrame:
+    """Adds what is left of every text without its repeated strings of ``length`` bytes, and how much went.
 
     ``n_bytes`` of the text in UTF-8, ``n_removed`` of them, ``n_spans``
     (maximal removed runs), ``kept_sha256`` of the remaining bytes, and with
@@ -267,13 +266,13 @@ def remove_repeated(df: DataFrame, text: str = "text", with_text: bool = True) -
     names = [name for name in _RESULT if with_text or name != "kept_text"]
     kept = [c for c in df.columns if c not in names or c == text]
     keyed = df.select(*[F.col(f"`{c}`") for c in kept], F.xxhash64(F.col(f"`{text}`")).alias("_text_id"))
-    long = keyed.where(F.octet_length(F.col(f"`{text}`")) >= LENGTH).select(F.col("_text_id").alias("text_id"), F.col(f"`{text}`").alias("text"))
-    ranges = repeated_ranges(long).withColumnRenamed("text_id", "_text_id").withColumnRenamed("ranges", "_ranges")
+    long = keyed.where(F.octet_length(F.col(f"`{text}`")) >= length).select(F.col("_text_id").alias("text_id"), F.col(f"`{text}`").alias("text"))
+    ranges = repeated_ranges(long, length).withColumnRenamed("text_id", "_text_id").withColumnRenamed("ranges", "_ranges")
     done = keyed.join(ranges, "_text_id", "left").withColumn("_cut", _cutter(with_text)(F.col(f"`{text}`"), F.col("_ranges")))
     return done.select(*[F.col(f"`{c}`") for c in df.columns if c not in names], *[F.col(f"_cut.{name}").alias(name) for name in names])
 
 
 def repeated_text_job(spark, tables: str) -> DataFrame:
-    """Bytes, removed bytes and runs, and the digest of the rest for every document."""
+    """Bytes, removed bytes and runs, the digest of the rest and the rest itself for every document."""
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    return remove_repeated(documents, with_text=False).drop("text")
+    return remove_repeated(documents).drop("text")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kiln.llm import bpe, decontaminate, near_duplicates, quality, repeated_text
 from kiln.session import read_table, run_dir
 
+PASSAGE_BYTES = 200  # 50 words are seldom shorter
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
@@ -32,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts long strings that occur more than once out of the texts; every document stays."""
-    cut = repeated_text.remove_repeated(docs).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
+    """Cuts passages of some 50 words that occur more than once out of the texts; every document stays."""
+    cut = repeated_text.remove_repeated(docs, length=PASSAGE_BYTES).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

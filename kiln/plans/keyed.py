@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import stored
+from kiln.operators.sequences import with_neighbour
 from kiln.session import read_table, run_dir
 from kiln.sources.files import write_json_lines
 
@@ -29,6 +31,26 @@ def replay(ops: DataFrame, key: str = "id", value_cols=("name",)) -> DataFrame:
     return last.where(F.col("_v.op") == "upsert").select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def history(ops: DataFrame, slice_width: int = 1_000_000) -> DataFrame:
+    """Every version of every row with the span in which it was valid.
+
+    Columns ``id, name, from_seq, valid_from, to_seq, valid_to``; the last two
+    are null while a version is current. Only ``seq`` decides the order. An
+    upsert of the same name changes nothing, and neither does a delete without a
+    row. What an operation leaves behind depends on it alone, so each one is
+    compared with the one before; ids with very many operations are sorted in
+    slices of ``slice_width`` sequence numbers.
+    """
+    placed = with_neighbour(ops.select("id", "seq", "op", "name", "changed_at"), ["id"], "seq", ["op", "name"], "before", slice_width)
+    present = F.coalesce(F.col("before.op") == "upsert", F.lit(False))
+    begins = (F.col("op") == "upsert") & ~(present & F.col("name").eqNullSafe(F.col("before.name")))
+    changes = stored(placed.where(begins | ((F.col("op") == "delete") & present)).drop("before"), "row-changes")
+    ended = with_neighbour(changes, ["id"], "seq", ["seq", "changed_at"], "end", slice_width, following=True)
+    return ended.where(F.col("op") == "upsert").select(
+        "id", "name", F.col("seq").alias("from_seq"), F.col("changed_at").alias("valid_from"),
+        F.col("end.seq").alias("to_seq"), F.col("end.changed_at").alias("valid_to"))
+
+
 def delete_keys(base: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     return base.join(keys.select(key).distinct(), key, "left_anti")
 
@@ -56,6 +78,10 @@ def current_table_job(spark: SparkSession, tables: str, out: str | None = None)
     return spark.read.parquet(path)
 
 
+def history_job(spark: SparkSession, tables: str) -> DataFrame:
+    return history(_ops(spark, tables))
+
+
 def lookup_job(spark: SparkSession, tables: str) -> DataFrame:
     return lookup(replay(_ops(spark, tables)), "name", ["Ada Marsh"])
 
@@ -79,5 +105,16 @@ SELECT id, name FROM (
   SELECT id, name, op, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM user_info_ops
 ) WHERE rn = 1 AND op = 'upsert'
 """
+HISTORY_SQL = """
+WITH o AS (
+  SELECT *, lag(op) OVER w IS NOT DISTINCT FROM 'upsert' AS present, lag(name) OVER w AS last_name
+  FROM user_info_ops WINDOW w AS (PARTITION BY id ORDER BY seq)
+), c AS (
+  SELECT * FROM o WHERE (op = 'upsert' AND NOT (present AND name IS NOT DISTINCT FROM last_name)) OR (op = 'delete' AND present)
+), e AS (
+  SELECT *, lead(seq) OVER w AS to_seq, lead(changed_at) OVER w AS valid_to FROM c WINDOW w AS (PARTITION BY id ORDER BY seq)
+)
+SELECT id, name, seq AS from_seq, changed_at::TIMESTAMP AS valid_from, to_seq, valid_to::TIMESTAMP AS valid_to FROM e WHERE op = 'upsert'
+"""
 LOOKUP_SQL = f"SELECT id, name FROM ({CURRENT_TABLE_SQL}) WHERE name = 'Ada Marsh'"
 EXPORT_JSON_SQL = "SELECT id, name FROM user_info_ops"

@@ -19,6 +19,7 @@ from kiln.functions.hashing import murmur2_partition
 from kiln.functions.text import words
 from kiln.operators.joins import maybe_broadcast, stored
 from kiln.operators.ranking import global_rank
+from kiln.operators.sequences import highest_so_far
 from kiln.session import read_table, run_dir
 
 TP = ["topic", "partition"]
@@ -137,6 +138,20 @@ def consumer_lag(log: DataFrame, commits: DataFrame, members: DataFrame) -> Data
     )
 
 
+def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each group was behind at every commit it made.
+
+    An as-of join: each commit meets the end of its partition as the records
+    stamped until then give it, 0 without any. Of several commits at one
+    instant the largest offset counts.
+    """
+    made = commits.groupBy("group", *TP, "committed_at").agg(F.max("offset").alias("committed_offset"))
+    ends = highest_so_far(log.withColumnRenamed("timestamp", "committed_at"), made, TP, "committed_at", "offset", "last")
+    end = F.coalesce(F.col("last") + 1, F.lit(0)).alias("log_end_offset")
+    placed = made.join(ends, [*TP, "committed_at"]).select("group", *TP, "committed_at", "committed_offset", end)
+    return placed.withColumn("lag", F.greatest(F.col("log_end_offset") - F.col("committed_offset"), F.lit(0)))
+
+
 def ttl_filter(log: DataFrame, as_of: datetime, ttl_ms: int) -> DataFrame:
     """Records strictly younger than ``ttl_ms`` at ``as_of``, in whole
     milliseconds; future ones pass. The constant bound reaches the scan."""
@@ -251,6 +266,10 @@ def consumer_lag_job(spark, tables):
     )
 
 
+def lag_history_job(spark, tables):
+    return lag_history(_log(spark, tables), read_table(spark, tables, "group_commits"))
+
+
 def ttl_job(spark, tables):
     return ttl_filter(_log(spark, tables), AS_OF, 10_000).select(*TP, "offset")
 
@@ -309,6 +328,15 @@ _LATEST_COMMITS = """
 SELECT "group", topic, "partition", arg_max("offset", (committed_at, "offset")) AS position
 FROM group_commits GROUP BY ALL
 """
+LAG_HISTORY_SQL = """
+WITH c AS (SELECT "group", topic, "partition", committed_at, max("offset") AS committed_offset FROM group_commits GROUP BY ALL),
+e AS (
+  SELECT c.*, coalesce((SELECT max(r."offset") + 1 FROM topic_records r
+    WHERE r.topic = c.topic AND r."partition" = c."partition" AND r."timestamp" <= c.committed_at), 0) AS log_end_offset
+  FROM c
+)
+SELECT "group", topic, "partition", committed_at::TIMESTAMP AS committed_at, committed_offset, log_end_offset, greatest(log_end_offset - committed_offset, 0) AS lag FROM e
+"""
 REPLAY_SQL = f"""
 SELECT c."group", r.topic, r."partition", r."offset" FROM topic_records r JOIN ({_LATEST_COMMITS}) c
   ON r.topic = c.topic AND r."partition" = c."partition" WHERE r."offset" >= c.position

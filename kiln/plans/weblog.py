@@ -76,12 +76,13 @@ def render_at_offset(ts: Column, offset: str) -> Column:
     return F.substring(F.timestamp_add("SECOND", F.unix_seconds(ts) + seconds, epoch).cast("string"), 1, 19)
 
 
-def parse_access_lines(lines: DataFrame, offset: str = PUBLISH_OFFSET) -> DataFrame:
+def parse_access_lines(lines: DataFrame, offset: str = PUBLISH_OFFSET, with_status: bool = False) -> DataFrame:
     """Tokenise raw access lines and parse the hit time.
 
     Adds ``ip``, ``url`` (the quoted referer, quotes removed), ``traffic`` (raw
     text), ``time`` (rendered at ``offset``) and ``reject_reason``, which is null
-    for a usable line.
+    for a usable line. With ``with_status`` also ``status`` (raw text) and
+    ``hit_at``, the time as an instant.
     """
     tokens = with_computed(lines, {"_tok": words("line", exact_empty=False)})
     raw_time = F.regexp_replace(F.concat_ws(" ", F.get("_tok", 3), F.get("_tok", 4)), r"^\[|\]$", "")
@@ -95,6 +96,8 @@ def parse_access_lines(lines: DataFrame, offset: str = PUBLISH_OFFSET) -> DataFr
             F.col("_ts").isNull(), F.lit("unparsable time")
         ),
     }
+    if with_status:
+        fields |= {"status": F.get("_tok", 8), "hit_at": F.col("_ts")}
     return with_computed(parsed, fields).drop("_tok", "_ts")
 
 
@@ -408,19 +411,42 @@ def traffic_percentiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _facts_without_region(spark: SparkSession, tables: str) -> DataFrame:
+def facts_without_region(spark: SparkSession, tables: str) -> DataFrame:
+    """The facts of the raw log with ``city`` left null, for jobs that need no region."""
     staged, _ = stage_access_lines(access_lines(spark, tables))
     return build_facts(staged, None)[0]
 
 
 def visitors_job(spark: SparkSession, tables: str) -> DataFrame:
-    return visitors_approx(_facts_without_region(spark, tables))
+    return visitors_approx(facts_without_region(spark, tables))
 
 
 def percentiles_job(spark: SparkSession, tables: str) -> DataFrame:
-    return traffic_percentiles(_facts_without_region(spark, tables))
+    return traffic_percentiles(facts_without_region(spark, tables))
 
 
+FACTS_SQL = r"""
+-- Facts of the raw lines without regions, as the access-log jobs build them.
+WITH tok AS (
+  SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS t
+  FROM access_log
+), parsed AS (
+  SELECT t[1] AS ip, replace(t[12], '"', '') AS url, t[10] AS traffic,
+         try_strptime(regexp_replace(t[4] || ' ' || t[5], '^\[|\]$', '', 'g'), '%d/%b/%Y:%H:%M:%S %z') AS ts
+  FROM tok WHERE len(t) >= 12
+), pieces AS (
+  SELECT *, make_timestamp(epoch_us(ts) + 28800000000::BIGINT) AS local_time,
+         CASE WHEN instr(url, 'http://www.learnhub.example/') > 0 THEN
+           string_split(regexp_replace(substr(url, instr(url, 'http://www.learnhub.example/') + 28), '/+$', ''), '/') END AS p
+  FROM parsed
+  WHERE ts IS NOT NULL AND ip <> '10.100.0.1' AND url <> '-'
+    AND regexp_matches(traffic, '^[+-]?[0-9]+$') AND try_cast(traffic AS BIGINT) IS NOT NULL
+)
+SELECT ip, CAST(traffic AS BIGINT) AS traffic, local_time, strftime(local_time, '%Y-%m-%d %H:%M:%S') AS time,
+  CASE WHEN len(p) >= 2 AND p[1] = 'video' AND regexp_matches(p[2], '^[0-9]+$') THEN nullif(try_cast(p[2] AS BIGINT), 0) END AS video
+FROM pieces
+"""
 TOP_VIDEOS_SQL = r"""
 -- Ten most-viewed videos per day, straight from the raw lines.
 WITH tok AS (

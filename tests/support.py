@@ -1,9 +1,9 @@
 """Helpers that tests of several modules share."""
 
 
-def _norm(v):
+def _norm(v, digits=9):
     if isinstance(v, float):
-        return round(v, 9)
+        return round(v, digits)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "asDict"):
@@ -15,6 +15,6 @@ def _norm(v):
     return v
 
 
-def rows_of(rows) -> list:
-    """Rows as a sorted list of plain tuples, for multiset comparison."""
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+def rows_of(rows, digits: int = 9) -> list:
+    """Rows as a sorted list of plain tuples, for multiset comparison; numbers in columns are rounded."""
+    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from kiln.session import run_dir
 
+# Copies of a table that is too large to send to every task; rows with one busy
+# key meet them in as many tasks.
+COPIES = 16
 # Largest estimated size of a side shipped whole to every task. Plan estimates
 # of file scans count compressed bytes, so the limit leaves room for expansion.
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
@@ -38,6 +41,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def join_dealt(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join of facts with a table of unique keys, where few keys may hold most facts.
+
+    The table is sent to every task while it is small; if its plan does not tell,
+    it is stored and measured. A larger one goes out in ``COPIES`` copies, and
+    facts of one key meet them in as many tasks.
+    """
+    if estimated_bytes(table) > BROADCAST_MAX_BYTES:
+        table = stored(table, "join-table")
+    if estimated_bytes(table) <= BROADCAST_MAX_BYTES:
+        return facts.join(F.broadcast(table), on, "left")
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    return facts.withColumn("_copy", F.spark_partition_id() % COPIES).join(copies, [*on, "_copy"], "left").drop("_copy")
+
+
+def join_busy(facts: DataFrame, table: DataFrame, key: str, rows: str) -> DataFrame:
+    """Inner join of facts with a table of unique keys about as large as they are.
+
+    ``rows`` names the table's column with the number of facts for each key. Keys
+    that hold over a thousandth of all facts are fewer than a thousand; they go
+    to every task. So no task of the shuffle join for the others gets more of
+    one key than that.
+    """
+    total = table.agg(F.sum(rows)).first()[0] or 0
+    is_busy = F.col(rows) * 1000 > total
+    values = [c for c in table.columns if c not in (key, rows)]
+    usual = facts.join(F.broadcast(table.where(is_busy).select(key)), key, "left_anti")
+    parts = facts.join(F.broadcast(table.where(is_busy)), key), usual.join(table.where(~is_busy), key)
+    return parts[0].select(*facts.columns, *values).union(parts[1].select(*facts.columns, *values))
+
+
 def left_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
     """Equi-join that keeps every left row; duplicate keys multiply and misses
     keep SQL null. The planner chooses a shuffle or broadcast join by size."""
@@ -72,7 +106,7 @@ def range_lookup(
     multiplies facts, even when ranges overlap (the largest ``lo`` wins). For
     ranges that do not overlap the lookup table holds at most
     ``#ranges + 2**(32 - bucket_bits)`` range entries, so broadcasting it is safe;
-    its size is still checked before broadcasting.
+    its size is still checked by :func:`join_dealt`.
     """
     shift = 32 - bucket_bits
     span = ranges.where(F.col(lo) <= F.col(hi)).select(
@@ -87,7 +121,7 @@ def range_lookup(
         .agg(F.sort_array(F.collect_list(F.struct("_lo", "_hi", "_v")), asc=False).alias("_ranges"))
     )
     keyed = facts.withColumn("_addr", address).withColumn("_bucket", F.shiftright("_addr", shift))
-    joined = keyed.join(maybe_broadcast(by_bucket), "_bucket", "left")
+    joined = join_dealt(keyed, by_bucket, ["_bucket"])
     hit = F.get(F.filter("_ranges", lambda r: (r["_lo"] <= F.col("_addr")) & (F.col("_addr") <= r["_hi"])), 0)["_v"]
     found = hit if default is None else F.coalesce(hit, F.lit(default))
     return joined.withColumn(out_col, found).drop("_bucket", "_ranges", "_addr")

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kiln.operators.joins import maybe_broadcast
+from kiln.operators.rejects import stored_apart, told_apart
 from kiln.session import read_table, run_dir
 
 CELL = ["row_key", "family", "qualifier"]
@@ -196,20 +198,23 @@ def _settle(events: DataFrame, counter: tuple[str, str]) -> DataFrame:
     return cells.select(*CELL, F.when(_is(*counter) & (F.col("_seq") != BASE_SEQ), total).otherwise(F.col("_last")).alias("value"))
 
 
-def accumulate(cells: DataFrame, puts: DataFrame, counter=COUNTER) -> tuple[DataFrame, DataFrame]:
-    """Apply puts where the counter column adds to its stored number.
+def checked_puts(puts: DataFrame, counter=COUNTER) -> DataFrame:
+    """Puts with a ``reject_reason`` where a counter put is not an integer."""
+    numeric = F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False))
+    return puts.withColumn("reject_reason", F.when(_is(*counter) & ~numeric, F.lit("counter increment is not an integer")))
 
-    Returns ``(snapshot, rejects)``; a counter put that is not an integer is
-    rejected. Numbers of any length add up exactly.
-    """
-    is_counter = _is(*counter)
-    rejects = puts.where(is_counter & ~F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False))).withColumn(
-        "reject_reason", F.lit("counter increment is not an integer")
-    )
-    good_puts = puts.where(~is_counter | F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False)))
+
+def add_up(cells: DataFrame, puts: DataFrame, counter=COUNTER) -> DataFrame:
+    """The snapshot after good puts; the counter column adds to its stored
+    number. Numbers of any length add up exactly."""
     base = cells.select(*CELL, "value", F.lit(BASE_SEQ).alias("seq"))
-    events = base.unionByName(good_puts.select(*CELL, "value", "seq"))
-    return _settle(events, counter), rejects
+    return _settle(base.unionByName(puts.select(*CELL, "value", "seq")), counter)
+
+
+def accumulate(cells: DataFrame, puts: DataFrame, counter=COUNTER) -> tuple[DataFrame, DataFrame]:
+    """``(snapshot, rejects)`` of puts that add to the counter column."""
+    good, rejects = told_apart(checked_puts(puts, counter))
+    return add_up(cells, good, counter), rejects
 
 
 def _deletes(mutations: DataFrame) -> DataFrame:
@@ -224,12 +229,21 @@ def refused_requests(mutations: DataFrame, protected=PROTECTED) -> DataFrame:
     )
 
 
+def checked_deletes(mutations: DataFrame, protected=PROTECTED) -> DataFrame:
+    """Deletes with a ``reject_reason`` where their request is refused."""
+    return _deletes(mutations).join(refused_requests(mutations, protected), "request_id", "left")
+
+
 def accepted_deletes(mutations: DataFrame, protected=PROTECTED, counter=COUNTER) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(cells, families, rows)`` removed by the accepted delete requests,
-    each with the ``seq`` of the delete. Deleting the counter also deletes the
-    protected column of the same row."""
-    refused = refused_requests(mutations, protected).select("request_id")
-    deletes = _deletes(mutations).join(refused, "request_id", "left_anti")
+    """``(cells, families, rows)`` removed by the accepted delete requests, as
+    :func:`covered_by` lists them."""
+    return covered_by(told_apart(checked_deletes(mutations, protected))[0], protected, counter)
+
+
+def covered_by(deletes: DataFrame, protected=PROTECTED, counter=COUNTER) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(cells, families, rows)`` removed by accepted deletes, each with the
+    ``seq`` of the delete. Deleting the counter also deletes the protected
+    column of the same row."""
     cell_del = deletes.where(F.col("op") == "delete_cell").select(*CELL, "seq")
     cascade = cell_del.where(_is(*counter)).select(
         "row_key", F.lit(protected[0]).alias("family"), F.lit(protected[1]).alias("qualifier"), "seq"
@@ -242,13 +256,18 @@ def accepted_deletes(mutations: DataFrame, protected=PROTECTED, counter=COUNTER)
 def guarded_delete(cells: DataFrame, mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply delete requests under the protection rules; returns
     ``(snapshot, refused requests)``."""
-    cell_del, families, rows = accepted_deletes(mutations)
-    kept = (
-        cells.join(cell_del.select(*CELL).distinct(), CELL, "left_anti")
-        .join(families.select("row_key", "family").distinct(), ["row_key", "family"], "left_anti")
-        .join(rows.select("row_key").distinct(), "row_key", "left_anti")
-    )
-    return kept, refused_requests(mutations)
+    return take_away(cells, told_apart(checked_deletes(mutations))[0]), refused_requests(mutations)
+
+
+def take_away(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The cells that no accepted delete covers.
+
+    Each list of what goes is sent to the tasks whole while it is small, so that
+    the cells of a busy row stay where they are.
+    """
+    for gone, keys in zip(covered_by(deletes), (CELL, ["row_key", "family"], ["row_key"])):
+        cells = cells.join(maybe_broadcast(gone.select(*keys).distinct()), keys, "left_anti")
+    return cells
 
 
 def apply_mutations(cells: DataFrame, mutations: DataFrame, counter=COUNTER) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -351,17 +370,16 @@ def upsert_job(spark, tables):
 
 def accumulate_job(spark, tables, out: str | None = None):
     out = out or run_dir(spark, "cells-accumulate")
-    puts = _mutations(spark, tables).where(F.col("op") == "put")
-    snapshot, rejects = accumulate(_cells(spark, tables), puts)
-    rejects.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
-    return snapshot
+    puts = _mutations(spark, tables).where(F.col("op") == "put").select(*CELL, "value", "seq")
+    good, _ = stored_apart(checked_puts(puts), os.path.join(out, "puts"))
+    return add_up(_cells(spark, tables), good)
 
 
 def guarded_delete_job(spark, tables, out: str | None = None):
     out = out or run_dir(spark, "cells-guarded-delete")
-    snapshot, refused = guarded_delete(_cells(spark, tables), _mutations(spark, tables))
-    refused.write.mode("overwrite").parquet(os.path.join(out, "refused"))
-    return snapshot
+    deletes = checked_deletes(_mutations(spark, tables)).select("request_id", "op", *CELL, "seq", "reject_reason")
+    accepted, _ = stored_apart(deletes, os.path.join(out, "deletes"))
+    return take_away(_cells(spark, tables), accepted)
 
 
 def apply_mutations_job(spark, tables, out: str | None = None):

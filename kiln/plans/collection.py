@@ -8,46 +8,19 @@ the original move, and only what has moved counts as collected.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.sources.folders import Folders
+
 ROTATED = "access.log."
 KEEP_HOURS = 24
 STORE_SCHEMA = "line_no bigint, line string, day string, hour string, server string, file string"
 _STATES = "log_file string, state string, day string, backup_folder string, stored_lines bigint"
 
 
-class Folders:
-    """The folders of a Hadoop file system, which every path of Spark can name."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm, self._conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _at(self, path: str):
-        found = self._jvm.org.apache.hadoop.fs.Path(path)
-        return found.getFileSystem(self._conf), found
-
-    def matching(self, pattern: str) -> Iterator[tuple[str, datetime]]:
-        """Paths that match a pattern, with their time of last change, in order."""
-        fs, path = self._at(pattern)
-        for found in sorted(fs.globStatus(path) or [], key=lambda f: f.getPath().toString()):
-            yield found.getPath().toString(), datetime.fromtimestamp(found.getModificationTime() / 1000, timezone.utc)
-
-    def move(self, source: str, target: str) -> None:
-        fs, path = self._at(source)
-        to = self._at(target)[1]
-        fs.mkdirs(to.getParent())
-        if not fs.rename(path, to):
-            raise OSError(f"could not move {source} to {target}")
-
-    def delete(self, path: str) -> None:
-        fs, at = self._at(path)
-        fs.delete(at, True)
-
-
 def log_files(folders: Folders, root: str) -> dict[str, datetime]:
     """The log files under ``root`` (``server=S/file=F``) with the latest change of their parts."""
     found: dict[str, datetime] = {}

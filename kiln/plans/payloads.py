@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.binary import be_uint32_at, length_framed, protobuf_strings
 from kiln.operators.columns import with_computed
+from kiln.operators.rejects import stored_apart, told_apart
 from kiln.session import read_table, run_dir
 
 INT32_LIMIT = 2**31
@@ -27,12 +28,12 @@ def export_framed(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
     return df.select(key, length_framed(*fields).alias("payload"))
 
 
-def ingest_framed(records: DataFrame, fields=("name", "address")) -> tuple[DataFrame, DataFrame]:
-    """Parse two length-framed text fields from ``value``.
+def parse_framed(records: DataFrame, fields=("name", "address")) -> DataFrame:
+    """Adds two length-framed text fields from ``value`` and a ``reject_reason``.
 
-    Returns ``(rows, rejects)``. A null value gives null fields. Values under
-    eight bytes, negative lengths, lengths past the end and invalid UTF-8 are
-    rejects with a reason; bytes after the second field are ignored.
+    A null value gives null fields. Values under eight bytes, negative lengths,
+    lengths past the end and invalid UTF-8 are rejects with a reason; bytes
+    after the second field are ignored.
     """
     v = F.col("value")
     sizes = with_computed(records, {"_len": F.octet_length(v), "_n": be_uint32_at(v, F.lit(1))})
@@ -58,7 +59,7 @@ def ingest_framed(records: DataFrame, fields=("name", "address")) -> tuple[DataF
         .when(F.col("_n") + F.col("_m") + 8 > F.col("_len"), F.lit("length past the end"))
         .when(F.col("_a").isNull() | F.col("_b").isNull(), F.lit("invalid UTF-8"))
     )
-    parsed = with_computed(
+    return with_computed(
         texts,
         {
             "reject_reason": reason,
@@ -66,9 +67,11 @@ def ingest_framed(records: DataFrame, fields=("name", "address")) -> tuple[DataF
             fields[1]: F.when(v.isNotNull(), F.col("_b")),
         },
     ).drop("_len", "_n", "_ns", "_m", "_ms", "_a", "_b")
-    ok = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    bad = parsed.where(F.col("reject_reason").isNotNull()).drop(*fields)
-    return ok, bad
+
+
+def ingest_framed(records: DataFrame, fields=("name", "address")) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of :func:`parse_framed`."""
+    return told_apart(parse_framed(records, fields), rejects_drop=fields)
 
 
 def export_protobuf(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -132,11 +135,11 @@ def parse_string_fields(buf: bytes, wanted: tuple[int, ...]) -> list[str | None]
     return [values[n] for n in wanted]
 
 
-def ingest_protobuf(records: DataFrame, fields=("name", "address")) -> tuple[DataFrame, DataFrame]:
-    """Parse protobuf string fields 1.. from ``value`` in Arrow batches.
+def parse_protobuf(records: DataFrame, fields=("name", "address")) -> DataFrame:
+    """Protobuf string fields 1.. of ``value``, parsed in Arrow batches.
 
-    Returns ``(rows, rejects)`` keyed by ``partition, offset``; a null value
-    gives null fields.
+    One row for each ``partition, offset`` with a ``reject_reason``; a null
+    value gives null fields.
     """
     numbers = tuple(range(1, len(fields) + 1))
     schema = "partition int, offset bigint, " + ", ".join(f"{f} string" for f in fields) + ", reject_reason string"
@@ -157,10 +160,12 @@ def ingest_protobuf(records: DataFrame, fields=("name", "address")) -> tuple[Dat
             out.insert(0, "partition", pdf["partition"].to_numpy())
             yield out
 
-    parsed = records.select("partition", "offset", "value").mapInPandas(parse, schema)
-    ok = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    bad = parsed.where(F.col("reject_reason").isNotNull()).drop(*fields)
-    return ok, bad
+    return records.select("partition", "offset", "value").mapInPandas(parse, schema)
+
+
+def ingest_protobuf(records: DataFrame, fields=("name", "address")) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)`` of :func:`parse_protobuf`."""
+    return told_apart(parse_protobuf(records, fields), rejects_drop=fields)
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -178,10 +183,10 @@ def export_framed_job(spark: SparkSession, tables: str, out: str | None = None)
 
 
 def ingest_framed_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Parses every payload once; rows and rejects are stored side by side."""
     out = out or run_dir(spark, "framed-ingest")
     records = read_table(spark, tables, "topic_records").where(F.col("topic") == "companies")
-    ok, bad = ingest_framed(records.select("partition", "offset", "value"))
-    bad.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
+    ok, _ = stored_apart(parse_framed(records.select("partition", "offset", "value")), os.path.join(out, "ingested"))
     return ok.select("partition", "offset", "name", "address")
 
 
@@ -190,8 +195,7 @@ def export_protobuf_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_protobuf_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """As :func:`ingest_framed_job`."""
     out = out or run_dir(spark, "protobuf-ingest")
     records = read_table(spark, tables, "topic_records").where(F.col("topic") == "companies-pb")
-    ok, bad = ingest_protobuf(records)
-    bad.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
-    return ok
+    return stored_apart(parse_protobuf(records), os.path.join(out, "ingested"))[0]

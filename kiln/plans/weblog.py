@@ -21,6 +21,7 @@ from kiln.functions.text import split_dropping_trailing, words
 from kiln.operators.columns import with_computed
 from kiln.operators.joins import range_lookup
 from kiln.operators.ranking import top_n
+from kiln.operators.rejects import stored_apart
 from kiln.session import read_table, run_dir
 from kiln.sources.jdbc import replace_days
 
@@ -106,6 +107,12 @@ def is_noise(blocked_ips=BLOCKED_IPS) -> Column:
     return F.col("ip").isin(*blocked_ips) | (F.col("url") == "-")
 
 
+def checked_lines(lines: DataFrame, blocked_ips=BLOCKED_IPS) -> DataFrame:
+    """Parsed lines with a ``reject_reason``, null for good ones, without noise."""
+    parsed = parse_access_lines(lines)
+    return parsed.where(F.col("reject_reason").isNotNull() | ~is_noise(blocked_ips))
+
+
 def stage_access_lines(lines: DataFrame, blocked_ips=BLOCKED_IPS) -> tuple[DataFrame, DataFrame]:
     """First stage: ``(staged, rejects)``.
 
@@ -264,12 +271,15 @@ def write_staged(staged: DataFrame, path: str) -> None:
 
 
 def stage_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """First stage as a job: writes the staged text and the rejects, returns the
-    staged rows."""
+    """First stage as a job: parses the log once, stores hits and rejected lines
+    side by side, writes the hits as text and returns them."""
     out = out or run_dir(spark, "access-stage")
-    staged, rejects = stage_access_lines(access_lines(spark, tables))
+    checked = checked_lines(access_lines(spark, tables))
+    # Only a rejected line is kept as it was.
+    checked = checked.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+    staged, _ = stored_apart(checked, os.path.join(out, "checked"), rejects_drop=STAGED_COLUMNS)
+    staged = staged.select(*STAGED_COLUMNS)
     write_staged(staged, os.path.join(out, "staged"))
-    rejects.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
     return staged
 
 
@@ -277,7 +287,7 @@ def facts_and_rejects(lines: DataFrame, geo_ranges: DataFrame, site: str = SITE)
     """Both stages in one pass: every line that is not noise, with the eight
     fact columns, ``status`` (``fact`` or ``rejected``) and, for rejects, the
     raw ``line`` and a ``reject_reason``."""
-    parsed = parse_access_lines(lines).where(F.col("reject_reason").isNotNull() | ~is_noise())
+    parsed = checked_lines(lines)
     bad_traffic = F.when(~is_whole_number(F.col("traffic")), F.lit(BAD_TRAFFIC))
     checked = with_computed(
         parsed.withColumnRenamed("reject_reason", "_malformed"),

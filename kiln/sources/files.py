@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def scan_delimited(spark: SparkSession, paths, schema: StructType | str, sep: str = "\t") -> DataFrame:
@@ -44,14 +44,17 @@ def scan_json(spark: SparkSession, paths) -> DataFrame:
 
 
 def scan_csv_inferred(spark: SparkSession, paths, record: StructType | str) -> DataFrame:
-    """CSV with a header and inferred types, then bound to a declared record
-    type with checked casts (``DataFrame.to``). Quoted fields may hold line
+    """CSV with a header and inferred types, then bound to a declared record type.
+
+    Where the two differ, the declared type holds for the field as written: a
+    text like ``007`` is not read as a number first. Quoted fields may hold line
     breaks, so such files are read whole."""
-    raw = spark.read.option("header", True).option("inferSchema", True).option("multiLine", True).option(
-        "escape", '"'
-    ).csv(paths)
     target = StructType.fromDDL(record) if isinstance(record, str) else record
-    return raw.to(target)
+    options = {"header": True, "multiLine": True, "escape": '"'}
+    inferred = spark.read.options(**options, inferSchema=True).csv(paths).schema
+    declared = {f.name: f.dataType for f in target}
+    bound = StructType([StructField(f.name, declared.get(f.name, f.dataType)) for f in inferred])
+    return spark.read.options(**options).schema(bound).csv(paths).to(target)
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:

@@ -26,12 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from kiln.llm.graph import components
 from kiln.llm.text import blocks, mix, shingles, struct_udf, words
+from kiln.operators.joins import join_busy
 from kiln.session import read_table, run_dir
 
 SHINGLE = 5
@@ -60,14 +61,21 @@ def _fingerprints(text: np.ndarray, h: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def shingle_sets(df: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every row; texts with equal sets have equal set_ids."""
+    """(doc_id, row, n_shingles, set_id) of every row; texts with equal sets have equal set_ids.
+
+    ``row`` tells texts apart that share a doc_id.
+    """
 
     def work(column: pa.Array) -> list[pa.Array]:
         found = [_fingerprints(owner, h, n) for _, n, owner, h in _sets(column)]
         return [pa.array(np.concatenate([f[i] for f in found] or [np.empty(0, np.int64)]).astype(np.int64)) for i in (0, 1)]
 
     made = struct_udf({"n_shingles": "long", "set_id": "long"}, work)(F.col(f"`{text}`"))
-    return df.select(F.col(f"`{doc_id}`").alias("doc_id"), made.alias("s")).select("doc_id", "s.*")
+    return df.select(F.col(f"`{doc_id}`").alias("doc_id"), _row(doc_id, text), made.alias("s")).select("doc_id", "row", "s.*")
+
+
+def _row(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("row")
 
 
 def shingle_frequencies(df: DataFrame, text: str) -> np.ndarray:
@@ -140,8 +148,8 @@ def shared_prefix_entries(df: DataFrame, text: str, frequency: np.ndarray) -> Da
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = []
-            for _, n, owner, h in _sets(batch.column(0)):
+            entries, owners = [], []
+            for at, n, owner, h in _sets(batch.column(0)):
                 size, set_id = _fingerprints(owner, h, n)
                 common = np.minimum(commonness(owner, h, n, shared.value), 32_000)
                 owner, h, place, matches = prefixes(owner, h, n, shared.value)
@@ -149,7 +157,12 @@ def shared_prefix_entries(df: DataFrame, text: str, frequency: np.ndarray) -> Da
                 entry["shingle"], entry["set_id"], entry["size"], entry["matches"], entry["common"] = h, set_id[owner], size[owner], matches[owner], common[owner]
                 entry["place"] = place
                 entries.append(entry)
+                owners.append(owner + at)
             entry = np.concatenate(entries or [np.empty(0, _ENTRY)])
+            # Of texts with equal sets, one in a batch is enough.
+            _, first, number = np.unique(entry["set_id"], return_index=True, return_inverse=True)
+            text = np.concatenate(owners or [np.empty(0, np.int64)])
+            entry = entry[text == text[first][number]]
             bucket = (entry["shingle"] % np.uint64(n_buckets)).astype(np.int64)
             entry = entry[np.argsort(bucket, kind="stable")]
             ends = np.cumsum(np.bincount(bucket, minlength=n_buckets))
@@ -224,9 +237,10 @@ def group(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFram
     entries = stored(shared_prefix_entries(df, text, shingle_frequencies(df, text)), "entries")
 
     # One text of every set that shares a prefix shingle with another; no other text is needed again.
-    wanted = entries.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).join(wanted, "doc_id")
-    texts = stored(texts.select("set_id", "text"), "texts")
+    of_set = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")), "distinct-sets")
+    wanted = entries.select("set_id").distinct().join(of_set, "set_id").select("row", "set_id")
+    texts = df.select(_row(doc_id, text), F.col(f"`{text}`").alias("text")).join(wanted, "row")
+    texts = stored(texts.dropDuplicates(["row"]).select("set_id", "text"), "texts")
 
     # Each set meets the pivot with which it shares the most prefix shingles.
     sizes = entries.select("set_id", "size").distinct()
@@ -251,9 +265,14 @@ def group(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFram
     others = stored(_linked(pairs.where("shared >= least").select("a", "b", "size_a", "size_b"), texts), "links-between-families")
 
     nodes = components(links.union(others)) if not others.isEmpty() else families
-    placed = sets.join(nodes.toDF("set_id", "node"), "set_id", "left").withColumn("node", F.when(F.col("n_shingles") > 0, F.coalesce("node", "set_id")))
-    first = placed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(first, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # The smallest id of each group, by way of the distinct sets: neither a group nor the copies of a text meet in one task.
+    placed = of_set.join(nodes.toDF("set_id", "node"), "set_id", "left").withColumn("node", F.coalesce("node", "set_id"))
+    placed = stored(placed.select("set_id", "node", "first", "n"), "nodes-of-sets")
+    smallest = stored(placed.groupBy("node").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("sets")), "groups")
+    placed = stored(join_busy(placed, smallest, "node", "sets").select("set_id", "component_id", "n"), "groups-of-sets")
+    grouped = join_busy(sets.where("n_shingles > 0"), placed, "set_id", "n").select("doc_id", "n_shingles", "component_id")
+    alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.union(alone)
 
 
 def near_duplicates_job(spark, tables: str) -> DataFrame:

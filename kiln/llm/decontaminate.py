@@ -7,6 +7,8 @@ unchanged. An automaton finds all pieces in one pass over the text, and only
 around these hits Myers' bit-parallel algorithm computes the edit distance.
 
 Documents and items are compared in lower case with white space collapsed.
+Short items occur in edited form by chance, so they must match exactly and as
+whole words.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.text import struct_udf, with_fields
+from kiln.operators.joins import stored
 from kiln.session import read_table
 
 ERROR_RATE = 0.05
-LEAST_CHARACTERS = 24  # shorter items occur by chance and are not searched for
+SHORT = 24  # characters; shorter items are found as whole words only
 BLOCK = 20_000  # items per automaton
 
 MATCHES = "array<struct<item_id:long,distance:int,start:int,end:int>>"
@@ -66,7 +69,7 @@ class Searcher:
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items, places = [], {}
         for item_id, item in items:
-            errors = int(len(item) * error_rate)
+            errors = int(len(item) * error_rate) if len(item) >= SHORT else 0
             masks: dict[str, int] = {}
             for k, character in enumerate(item):
                 masks[character] = masks.get(character, 0) | 1 << k
@@ -89,6 +92,8 @@ class Searcher:
         found = []
         for item, begins in starts.items():
             item_id, content, masks, errors = self.items[item]
+            if len(content) < SHORT:
+                begins = {b for b in begins if not (text[:b][-1:].isalnum() or text[b + len(content) :][:1].isalnum())}
             best, until = None, -1
             for begin in sorted(begins):
                 if begin + len(content) + errors <= until:
@@ -105,15 +110,15 @@ class Searcher:
 def find_items(df: DataFrame, benchmark: DataFrame, text: str = "text", error_rate: float = ERROR_RATE) -> DataFrame:
     """Adds ``matches``: the benchmark items found in each row's text, ordered by item.
 
-    ``benchmark`` has columns item_id and text and is searched for in blocks, so
-    an automaton never outgrows ``BLOCK`` items. Items that are null, or shorter
-    than 24 characters after normalising, are left out; of equal items each is
-    reported. Null and empty texts match nothing. An input column ``matches`` is
-    replaced.
+    ``benchmark`` has columns item_id and text and is searched for in blocks of
+    ``BLOCK`` items. Each block takes a pass of its own, and its matches are
+    stored before the next, so tasks hold one automaton at a time. Null and
+    empty items are left out; of equal items each is reported. Null and empty
+    texts match nothing. An input column ``matches`` is replaced.
     """
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    def finder(items: list[tuple[int, str]]):
+    def search(df: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
         made: list[Searcher] = []
 
         def work(column: pa.Array) -> list[pa.Array]:
@@ -121,17 +126,19 @@ def find_items(df: DataFrame, benchmark: DataFrame, text: str = "text", error_ra
                 made.append(Searcher(items, error_rate))
             return [pa.array([made[0].search(normalise(t)) for t in column.to_pylist()], kind)]
 
-        return struct_udf({"matches": MATCHES}, work)(F.col(f"`{text}`"))["matches"]
+        return with_fields(df, struct_udf({"_found": MATCHES}, work)(F.col(f"`{text}`")), ["_found"])
 
-    found, block = [], []
+    searched = df
+    names, block = [], []
     for row in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct().toLocalIterator():
-        item = normalise(row.text)
-        if len(item) >= LEAST_CHARACTERS:
+        if item := normalise(row.text):
+            if len(block) == BLOCK:
+                names.append(f"_found_{len(names)}")
+                searched, block = stored(search(searched, block).withColumnRenamed("_found", names[-1]), "benchmark-matches"), []
             block.append((int(row.item_id), item))
-        if len(block) == BLOCK:
-            found, block = [*found, finder(block)], []
-    found.append(finder(block))
-    return with_fields(df, F.struct(F.concat(*found).alias("matches")), ["matches"])
+    found = search(searched, block)
+    matches = F.array_sort(F.concat("_found", *names))
+    return found.select(*[F.col(f"`{c}`") for c in df.columns if c != "matches"], matches.alias("matches"))
 
 
 def leaks_job(spark, tables: str) -> DataFrame:

@@ -7,6 +7,10 @@ distribution. A URL's score is the difference of the two log-likelihoods per
 character; the cut between accepting and rejecting is calibrated on the URLs
 that rules decide.
 
+Those URLs are all there is to learn from, so the models must not see what the
+rules go by. Every URL is read without as many domain labels and path segments
+as the longest rule names. What is left tells URLs of one domain apart.
+
 Everything is a DataFrame plan: n-grams are exploded, counted and joined. The
 model tables have one row per distinct n-gram over a 41-letter alphabet, so
 they grow far slower than the URLs.
@@ -54,17 +58,30 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]],
     return found
 
 
+def unruled(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """Host and path without the labels at the host's end and the segments at the path's beginning that rules look at."""
+    labels = max((rule.partition("/")[0].count(".") + 1 for rule, _ in rules), default=0)
+    segments = max((rule.partition("/")[2].count("/") for rule, _ in rules), default=0)
+    names = F.split(host, r"\.")
+    rest = F.array_join(F.slice(names, F.lit(1), F.greatest(F.size(names) - labels, F.lit(0))), ".")
+    return F.concat(rest, F.regexp_replace(path, f"^(?:/[^/]*){{0,{segments}}}(?=/|$)", ""))
+
+
 def _grams(df: DataFrame, *keep: str) -> DataFrame:
-    """One row per character of host and path: the character with the four before it."""
-    text = F.regexp_replace(F.lower(F.concat("host", "path")), r"[^a-z0-9./_-]", "?")
+    """One row per character of ``address``: the character with the four before it."""
+    text = F.regexp_replace(F.lower("address"), r"[^a-z0-9./_-]", "?")
     padded = F.concat(F.lit("^" * (ORDER - 1)), text, F.lit("$"))
     starts = F.sequence(F.lit(1), F.length(padded) - (ORDER - 1))
     return df.select(*keep, F.explode(F.transform(starts, lambda at: F.substring(padded, at, F.lit(ORDER)))).alias("gram"))
 
 
-def fit(labelled: DataFrame) -> DataFrame:
-    """Log-likelihood difference of accepted to rejected for every n-gram seen, from rows of (host, path, accepted)."""
-    counts = _grams(labelled, "accepted").groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
+def fit(addresses: DataFrame) -> DataFrame:
+    """Log-likelihood difference of accepted to rejected for every n-gram of (address, accepted).
+
+    Rows whose ``accepted`` is null teach nothing, but their n-grams get a value
+    as well: one that no other row holds leans on its shorter contexts.
+    """
+    counts = _grams(addresses, "accepted").groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
     shorter = None
     for n in range(1, ORDER + 1):
         level = counts.groupBy(F.substring("gram", ORDER + 1 - n, n).alias("gram")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
@@ -82,9 +99,8 @@ def fit(labelled: DataFrame) -> DataFrame:
 
 
 def score(df: DataFrame, model: DataFrame, key: str) -> DataFrame:
-    """The average gain per character for every key; n-grams that the model has not seen count 0."""
-    scored = _grams(df, key).join(model, "gram", "left")
-    return scored.groupBy(key).agg((F.sum(F.coalesce("gain", F.lit(0.0))) / F.count(F.lit(1))).alias("score"))
+    """The average gain per character for every key, from a model of these addresses."""
+    return _grams(df, key).join(model, "gram").groupBy(key).agg(F.avg("gain").alias("score"))
 
 
 def judge(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str = "url", key: str = "page_id") -> DataFrame:
@@ -101,20 +117,18 @@ def judge(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str = "u
     parts = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in made or c == url], host_of(F.col(f"`{url}`")).alias("host"), path_of(F.col(f"`{url}`")).alias("path"))
     ruled = parts.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules), "verdict": matching_rule(F.col("host"), F.col("path"), rules, 1)})
 
-    model_path = run_dir(df.sparkSession, "url-model")
-    labelled = ruled.where("verdict IS NOT NULL").select("host", "path", (F.col("verdict") == "allow").alias("accepted"))
-    fit(labelled).write.parquet(model_path)
-    model = df.sparkSession.read.parquet(model_path)
-
-    addresses = ruled.select(F.struct("host", "path").alias("address"), "host", "path", "verdict").distinct()
-    scores_path = run_dir(df.sparkSession, "url-scores")
-    scored = score(addresses.withColumn("key", F.struct("address", "verdict")), model, "key").select("key.address.*", "key.verdict", "score")
-    scored.write.parquet(scores_path)
-    scored = df.sparkSession.read.parquet(scores_path)
+    spark = df.sparkSession
+    ruled = ruled.withColumn("_address", unruled(F.col("host"), F.col("path"), rules))
+    model_path, scores_path = run_dir(spark, "url-model"), run_dir(spark, "url-scores")
+    known = ruled.select(F.col("_address").alias("address"), (F.col("verdict") == "allow").alias("accepted"))
+    fit(known).write.parquet(model_path)
+    score(known.select("address").distinct(), spark.read.parquet(model_path), "address").write.parquet(scores_path)
+    scores = spark.read.parquet(scores_path).withColumnRenamed("address", "_address")
+    scored = ruled.select("_address", "verdict").where("verdict IS NOT NULL").distinct().join(scores, "_address")
     good, bad = scored.agg(*[F.percentile_approx(F.when(F.col("verdict") == v, F.col("score")), 0.5, 1000) for v in ("allow", "block")]).first()
     cut = (good + bad) / 2 if good is not None and bad is not None else None
     verdict = F.lit("allow") if cut is None else F.when(F.col("score") >= cut, "allow").otherwise("block")
-    joined = ruled.join(scored.drop("verdict"), ["host", "path"], "left")
+    joined = ruled.join(scores, "_address", "left")
     joined = joined.withColumn("verdict", F.coalesce("verdict", verdict))
     return joined.select(*[F.col(f"`{c}`") for c in df.columns if c not in made], *[c for c in made])
 

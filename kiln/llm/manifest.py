@@ -137,7 +137,9 @@ def check(leaves: DataFrame) -> DataFrame:
     """
     spark = leaves.sparkSession
     folder = run_dir(spark, "manifest")
-    placed = numbered(leaves.select("id", "grp", "leaf", "found"), f"{folder}/leaves")
+    # Stored before they are put in order: ordering reads them twice, and their rows are long.
+    leaves = stored(leaves.select("id", "grp", "leaf", "found"), "manifest-digests")
+    placed = numbered(leaves, f"{folder}/leaves")
     levels = grow(placed.select("start", "place", "size", F.col("leaf").alias("digest")), f"{folder}/groups")
     subroots = reduce(DataFrame.union, [level.where("parent IS NULL").select("start", "digest") for level in levels])
     tops = numbered(subroots.select(F.lit(0).alias("grp"), F.col("start").alias("id"), F.col("digest").alias("leaf")), f"{folder}/subroots")

@@ -67,6 +67,13 @@ def test_near_duplicate_groups_match_all_pairs(spark, documents):
     assert len({g for _, _, g in expected}) < len(documents) - 8
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    near, far = " ".join(invented(1, 60)), " ".join(invented(2, 60))
+    rows = [(5, near), (5, far), (7, near + " more"), (9, near + " words"), (2, " ".join(invented(3, 60))), (11, None), (11, "one"), (None, near)]
+    expected = Counter([(5, 56, 5), (5, 56, 5), (7, 57, 5), (9, 57, 5), (2, 56, 2), (11, 0, 11), (11, 1, 11), (None, 56, 5)])
+    assert Counter(map(tuple, near_duplicates.group(table(spark, rows)).collect())) == expected
+
+
 def test_components_of_a_chain_and_a_star(spark):
     ids = [hash((k, "node")) for k in range(60)]
     edges = list(zip(ids[:29], ids[1:30])) + [(ids[30], x) for x in ids[31:]]
@@ -171,11 +178,21 @@ def test_benchmark_items_are_found_with_edits(spark):
     item = " ".join(invented(7, 20))
     cut = item[:30] + item[33:80] + "?" + item[81:]
     texts = {1: "Before it. " + item.upper() + " after", 2: "x  " + cut, 3: " ".join(invented(8, 60)), 4: None, 5: item[: len(item) // 2]}
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, " ")], "item_id long, text string")
     found = {r.doc_id: r.matches for r in decontaminate.find_items(table(spark, list(texts.items())), benchmark).collect()}
     assert {i: [m.distance for m in ms] for i, ms in found.items()} == {1: [0], 2: [distance(item, "x " + cut)], 3: [], 4: [], 5: []}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark, monkeypatch):
+    benchmark = spark.createDataFrame([(1, "Why so  few?"), (2, "x"), (3, "two long ones")], "item_id long, text string")
+    texts = [(1, "He asked: why so few? Yes"), (2, "prefix why so few?9"), (3, "an x, two long one"), (4, None), (5, "two long ones. why so few?")]
+    expected = {1: [1], 2: [], 3: [2], 4: [], 5: [1, 3]}
+    for most in (20_000, 1):  # with more items than a block holds, each block takes a pass of its own
+        monkeypatch.setattr(decontaminate, "BLOCK", most)
+        found = decontaminate.find_items(table(spark, texts), benchmark).collect()
+        assert {r.doc_id: [m.item_id for m in r.matches] for r in found} == expected and found[0].asDict().keys() == {"doc_id", "text", "matches"}
+
+
 def test_url_rules_and_scores(spark):
     rows = [(1, "https://Blog.Example.NET/en/1?q=/x"), (2, "http://a.example.net"), (3, "http://a.example.net/de/"), (4, "x.org/fr/1"), (5, None), (6, "http://x.org/fr/9#a"), (7, "http://y.com/fr/3"), (7, "http://y.com/fr/3")]
     found = sorted(urls.judge(spark.createDataFrame(rows, "page_id long, url string")).collect())
@@ -193,6 +210,26 @@ def test_urls_without_a_rule_follow_the_language_models(spark):
     assert (found[90], found[91]) == ("allow", "block")
 
 
+def test_urls_of_one_domain_are_told_apart(spark):
+    """Rules block most of a domain; the rest of it is judged by what its addresses look like."""
+    rules = (("shop.example/ok/", "allow"), ("shop.example/no/", "block"))
+    rows = [(k, f"http://garden.shop.example/ok/roses-and-tulips-{k}") for k in range(15)] + [(20 + k, f"http://win.shop.example/no/free-casino-bonus-{k}") for k in range(15)]
+    rows += [(90, "http://garden.shop.example/en/tulips-in-spring"), (91, "http://win.shop.example/en/casino-bonus-now"), (92, "http://www.shop.example/de/zzqj")]
+    found = {r.page_id: r for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert (found[90].verdict, found[91].verdict) == ("allow", "block")
+    assert abs(found[92].score) < min(abs(found[90].score), abs(found[91].score))  # nothing known of it but single letters
+
+
+def test_main_text_keeps_harmless_names_and_drops_the_template(spark):
+    page = ("<html><body><div class=imprint>Printed on green paper</div><article><h1 class='entry-header'>Title {0}</h1>"
+            "<p class='social-policy'>On policy {0}</p><p>Body {0} of this page has words of its own</p><p>Read more every day</p><div class='cookie-notice'>We use {0}</div></article></body></html>")
+    rows = [(k, f"http://h.example/{k}", page.format(k), "x", k) for k in range(5)]
+    rows += [(10 + k, "http://copies.example/", "<p>All copies say this</p>", "x", k) for k in range(4)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, slot string, host long")
+    found = {r.page_id: r.text for r in main_text.extract(frame).collect()}
+    assert found == {k: f"Title {k}\n\nOn policy {k}\n\nBody {k} of this page has words of its own" for k in range(5)} | dict.fromkeys(range(10, 14), "All copies say this")
+
+
 def test_main_text_of_template_pages(spark):
     page = "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a>Home</a></nav><div class=ad>Buy</div><div class='content'><h1>Title {0}</h1><p>First &amp; <b>bold</b>\n part {0}<p>Second{0}</div><div id=comments><p>Reader says {0}</div><footer>Foot</footer></body></html>"
     rows = [(k, f"http://h.example/{k}", page.format(k)) for k in range(4)] + [(8, None, None), (9, "http://i.example/", "plain <b>words")]

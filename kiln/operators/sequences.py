@@ -35,6 +35,20 @@ def with_neighbour(df: DataFrame, by: Sequence[str], order: str, values: Sequenc
     return joined.withColumn(out, F.coalesce(out, "_far")).drop("_slice", "_far")
 
 
+def running_total(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """``df``, sorted by the unique ``order``, with the sum of ``value`` over all rows before each one.
+
+    Rows are stored in ranges of the order. Tasks add up their own range, and
+    one sum for each range passes between them.
+    """
+    ranged = df.repartitionByRange(order).sortWithinPartitions(order).withColumn("_range", F.spark_partition_id())
+    ranged = stored(ranged, "ranges")
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    sums = sums.select("_range", (F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(order)) - F.col(value)
+    return ranged.join(F.broadcast(sums), "_range").withColumn(out, F.col("_before") + within).drop("_range", "_before")
+
+
 def highest_so_far(events: DataFrame, moments: DataFrame, by: Sequence[str], time: str, value: str, out: str, slice_seconds: int = 3600) -> DataFrame:
     """The distinct ``by`` and ``time`` of ``moments`` with the highest ``value`` of all events up to then; null without any.
 

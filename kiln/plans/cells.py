@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kiln.operators.joins import maybe_broadcast
+from kiln.operators.joins import maybe_broadcast, stored
 from kiln.operators.rejects import stored_apart, told_apart
+from kiln.operators.sequences import running_total
 from kiln.session import read_table, run_dir
 
 CELL = ["row_key", "family", "qualifier"]
@@ -119,6 +121,33 @@ def row_count(spark: SparkSession, cells: DataFrame, splits: Sequence[str]) -> D
     )
 
 
+def bulk_regions(cells: DataFrame, most: int = 16) -> DataFrame:
+    """Cuts the table into at most ``most`` regions of neighbouring row keys of near-equal size.
+
+    Columns ``region, first_key, last_key, rows, cells, bytes``. Rows stay whole,
+    so a region is larger than its share by one row at most.
+    """
+    size = reduce(lambda a, b: a + b, [F.coalesce(F.octet_length(c), F.lit(0)) for c in CELL_COLUMNS]).cast("long")
+    rows = cells.groupBy("row_key").agg(F.count(F.lit(1)).alias("cells"), F.sum(size).alias("bytes"))
+    placed = running_total(rows, "row_key", "bytes", "before")
+    whole = placed.agg(F.sum("bytes")).first()[0] or 1
+    # Decimals: the product passes 64 bits in a very large table.
+    part = F.floor(F.col("before").cast(EXACT) * most / F.lit(whole).cast(EXACT)).cast("int")
+    regions = placed.groupBy(part.alias("part")).agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count(F.lit(1)).alias("rows"), F.sum("cells").alias("cells"), F.sum("bytes").alias("bytes"))
+    # A handful of rows from here on.
+    return regions.withColumn("region", F.row_number().over(Window.orderBy("part"))).select("region", "first_key", "last_key", "rows", "cells", "bytes")
+
+
+def write_regions(cells: DataFrame, regions: DataFrame, path: str) -> None:
+    """Writes each region's cells to a folder of its own, sorted by address, in as many files as its size asks for."""
+    region = F.lit(None).cast("int")
+    for row in regions.orderBy("region").collect():
+        region = F.when(F.col("row_key") >= row.first_key, F.lit(row.region)).otherwise(region)
+    ordered = cells.withColumn("region", region).repartitionByRange("region", *CELL).sortWithinPartitions("region", *CELL)
+    ordered.write.partitionBy("region").parquet(path)
+
+
 # ---------------------------------------------------------------- changes
 
 
@@ -337,6 +366,15 @@ def filter_list_job(spark, tables):
     return filter_list(_cells(spark, tables), preds, "any")
 
 
+def bulk_load_job(spark, tables, out: str | None = None):
+    """Writes the sorted regions of the table and returns their figures."""
+    out = out or run_dir(spark, "bulk-load")
+    table = _cells(spark, tables)
+    regions = stored(bulk_regions(table), "bulk-regions")
+    write_regions(table, regions, os.path.join(out, "regions"))
+    return regions
+
+
 def get_job(spark, tables):
     return get_rows(_cells(spark, tables), ["row-hot-0", "row-hot-3", "row0000000007", "row-missing"])
 

@@ -1,4 +1,5 @@
-"""Visitors of the learning site: their sessions, and the videos that the same people watch.
+"""Visitors of the learning site: their sessions, the time they spend on each page,
+whether they come back, and the videos that the same people watch.
 
 All jobs start from the facts of the access log. A visitor is an address; a
 shared proxy can hold a large part of all hits, so no step gathers the hits of
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators.joins import stored
 from kiln.operators.pairs import pairs_within
 from kiln.operators.ranking import top_n
+from kiln.operators.sequences import with_neighbour
 from kiln.plans.weblog import FACTS_SQL, facts_without_region
 from kiln.session import run_dir
 
@@ -88,6 +90,44 @@ def watched_together(facts: DataFrame, n: int = 10, least_common: int = 2) -> Da
     return top_n(listed, ["cms_id"], order, n, rank_col="rank").select("cms_id", "rank", "other_id", "common_viewers", "similarity")
 
 
+def time_on_page(facts: DataFrame, gap: int = SESSION_GAP, slice_seconds: int = 6 * 3600) -> DataFrame:
+    """How long visitors stay on each page: ``cms_type, cms_id, visitors, seconds, seconds_per_visitor``.
+
+    Each second in which a visitor is on a page credits that page with the time
+    until the visitor's next hit of any kind; after more than ``gap`` seconds
+    the visitor has left, which credits nothing. Repeated hits change nothing.
+    """
+    page = F.when(F.col("cms_id") != 0, F.struct("cms_type", "cms_id"))
+    seen = stored(facts.select("ip", seconds_of(F.col("time")).alias("at"), page.alias("page")).distinct(), "page-seconds")
+    moments = with_neighbour(seen.select("ip", "at").distinct(), ["ip"], "at", ["at"], "later", slice_seconds, following=True)
+    stay = F.col("later.at") - F.col("at")
+    moments = moments.select("ip", "at", F.when(stay <= gap, stay).otherwise(F.lit(0)).alias("stay"))
+    on_page = seen.where("page IS NOT NULL").join(moments, ["ip", "at"]).groupBy("page", "ip").agg(F.sum("stay").alias("stay"))
+    pages = on_page.groupBy("page").agg(F.count(F.lit(1)).alias("visitors"), F.sum("stay").alias("seconds"))
+    return pages.select("page.*", "visitors", "seconds", (F.col("seconds") / F.col("visitors")).alias("seconds_per_visitor"))
+
+
+def retention(facts: DataFrame) -> DataFrame:
+    """How many visitors first seen on a day come back on later days.
+
+    Columns ``first_day, days_after, visitors, cohort, retention``; an address has
+    at most one row a day before anything is compared.
+    """
+    days = facts.select("ip", "day").distinct().withColumn("first_day", F.min("day").over(Window.partitionBy("ip")))
+    after = F.date_diff(F.to_date("day", "yyyyMMdd"), F.to_date("first_day", "yyyyMMdd"))
+    back = stored(days.groupBy("first_day", after.alias("days_after")).agg(F.count(F.lit(1)).alias("visitors")), "visitor-days")
+    cohorts = back.where("days_after = 0").select("first_day", F.col("visitors").alias("cohort"))
+    return back.join(cohorts, "first_day").select("first_day", "days_after", "visitors", "cohort", (F.col("visitors") / F.col("cohort")).alias("retention"))
+
+
+def time_on_page_job(spark: SparkSession, tables: str) -> DataFrame:
+    return time_on_page(facts_without_region(spark, tables))
+
+
+def retention_job(spark: SparkSession, tables: str) -> DataFrame:
+    return retention(facts_without_region(spark, tables))
+
+
 def sessions_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Stores all sessions by the day on which they began and returns them."""
     path = os.path.join(out or run_dir(spark, "visitor-sessions"), "sessions")
@@ -120,3 +160,18 @@ r AS (
 ), t AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, common DESC, b) AS place FROM r)
 SELECT a AS cms_id, place AS rank, b AS other_id, common AS common_viewers, similarity FROM t WHERE place <= 10
 """
+TIME_ON_PAGE_SQL = f"""
+WITH f AS ({FACTS_SQL}), m AS (SELECT DISTINCT ip, local_time FROM f),
+n AS (SELECT *, date_diff('second', local_time, lead(local_time) OVER (PARTITION BY ip ORDER BY local_time)) AS stay FROM m),
+p AS (SELECT DISTINCT ip, local_time, cms_type, cms_id FROM f WHERE cms_id <> 0)
+SELECT cms_type, cms_id, count(DISTINCT ip) AS visitors, sum(CASE WHEN stay <= 1800 THEN stay ELSE 0 END)::BIGINT AS seconds,
+  sum(CASE WHEN stay <= 1800 THEN stay ELSE 0 END) / count(DISTINCT ip) AS seconds_per_visitor
+FROM p JOIN n USING (ip, local_time) GROUP BY cms_type, cms_id
+"""
+RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT ip, local_time::DATE AS day FROM ({FACTS_SQL})),
+f AS (SELECT *, min(day) OVER (PARTITION BY ip) AS first FROM d),
+c AS (SELECT first, count(DISTINCT ip) AS cohort FROM f GROUP BY first)
+SELECT strftime(first, '%Y%m%d') AS first_day, date_diff('day', first, day) AS days_after, count(*) AS visitors, cohort, count(*) / cohort AS retention
+FROM f JOIN c USING (first) GROUP BY first, day, cohort
+"""

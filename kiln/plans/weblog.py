@@ -348,6 +348,10 @@ def facts_scan_job(spark: SparkSession, tables: str) -> DataFrame:
     return facts_job(spark, tables)
 
 
+def hourly_traffic_job(spark: SparkSession, tables: str) -> DataFrame:
+    return hourly_traffic(facts_job(spark, tables))
+
+
 def fact_days(facts: DataFrame) -> list[str]:
     """Days that have facts, in order: one short value per day of the log."""
     return [r.day for r in facts.select("day").distinct().orderBy("day").collect()]
@@ -399,6 +403,13 @@ def reports_job(
     return published_reports(spark, url, properties)
 
 
+def hourly_traffic(facts: DataFrame) -> DataFrame:
+    """Hits and bytes per hour of the hit and region: ``hour, region, hits, bytes``."""
+    return facts.groupBy(F.substring("time", 1, 13).alias("hour"), F.col("city").alias("region")).agg(
+        F.count(F.lit(1)).alias("hits"), F.sum("traffic").alias("bytes")
+    )
+
+
 def visitors_approx(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct addresses and exact hits per day and content type.
 
@@ -454,6 +465,9 @@ WITH tok AS (
     AND regexp_matches(traffic, '^[+-]?[0-9]+$') AND try_cast(traffic AS BIGINT) IS NOT NULL
 )
 SELECT ip, CAST(traffic AS BIGINT) AS traffic, local_time, strftime(local_time, '%Y-%m-%d %H:%M:%S') AS time,
+  CASE WHEN len(p) >= 2 THEN p[1] ELSE '' END AS cms_type,
+  CASE WHEN len(p) >= 2 AND p[1] IN ('video', 'code', 'learn') AND regexp_matches(p[2], '^[0-9]+$') THEN coalesce(try_cast(p[2] AS BIGINT), 0)
+       WHEN len(p) >= 2 AND p[1] = 'article' THEN coalesce(try_cast(regexp_extract(p[2], '^([0-9]*)', 1) AS BIGINT), 0) ELSE 0 END AS cms_id,
   CASE WHEN len(p) >= 2 AND p[1] = 'video' AND regexp_matches(p[2], '^[0-9]+$') THEN nullif(try_cast(p[2] AS BIGINT), 0) END AS video
 FROM pieces
 """
@@ -488,3 +502,12 @@ SELECT day, cms_id, times FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY times DESC, cms_id) AS rn FROM counted
 ) WHERE rn <= 10
 """
+HOURLY_TRAFFIC_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN regexp_matches(ip, '^[0-9]{{1,3}}([.][0-9]{{1,3}}){{3}}$') THEN
+    list_reduce(list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS address
+  FROM ({FACTS_SQL})
+)
+SELECT substr(time, 1, 13) AS hour, coalesce(region, '{UNKNOWN_REGION}') AS region, count(*) AS hits, sum(traffic)::BIGINT AS bytes
+FROM f LEFT JOIN geo_ranges ON address BETWEEN lo AND hi GROUP BY ALL
+"""

@@ -1,7 +1,14 @@
 """Change batches on the sparse table against a step-by-step replay."""
 
+import glob
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
 from support import rows_of
 from kiln.plans import cells
+from kiln.session import run_dir
 
 COUNTER = ("cf", "countCol")
 PROTECTED = ("cf", "unDeleteCol")
@@ -111,3 +118,29 @@ def test_counters_of_any_length_add_up_exactly(spark):
     expected = {k: str((int(stored[k]) if _is_int(stored.get(k)) else 0) + sum(map(int, puts[k]))) if k in puts else stored[k] for k in stored | puts}
     for snapshot in (cells.accumulate(table, log)[0], cells.apply_mutations(table, log)[0]):
         assert {r.row_key: r.value for r in snapshot.collect()} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_regions_are_even_whole_and_sorted(spark, data_root, folder):
+    table = spark.read.parquet(os.path.join(data_root, folder, "table_cells.parquet")).select(*cells.CELL_COLUMNS)
+    rows = {}
+    for r in table.collect():
+        rows.setdefault(r.row_key.encode(), []).append(r)
+    sizes = {k: sum(len((x or "").encode()) for r in found for x in r) for k, found in rows.items()}
+    regions = cells.bulk_regions(table)
+    path = run_dir(spark, "regions-test")
+    cells.write_regions(table, regions, path)
+    found = sorted(regions.collect())
+    assert [r.region for r in found] == list(range(1, len(found) + 1)) and 8 < len(found) <= 16
+    for r in found:
+        inside = [k for k in rows if r.first_key.encode() <= k <= r.last_key.encode()]
+        assert (r.rows, r.cells, r.bytes) == (len(inside), sum(len(rows[k]) for k in inside), sum(sizes[k] for k in inside))
+        assert r.bytes <= 1.1 * sum(sizes.values()) / 16 + max(sizes.values())
+        for part in sorted(glob.glob(os.path.join(path, f"region={r.region}", "*.parquet"))):
+            written = [tuple(x.encode() for x in c) for c in zip(*pq.read_table(part, columns=cells.CELL).to_pydict().values())]
+            assert written == sorted(written) and {w[0] for w in written} <= set(inside)
+    assert sum(r.rows for r in found) == len(rows) and spark.read.parquet(path).count() == table.count()
+
+
+def test_an_empty_table_has_no_regions(spark):
+    assert cells.bulk_regions(spark.createDataFrame([], "row_key string, family string, qualifier string, value string")).collect() == []

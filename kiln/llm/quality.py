@@ -8,8 +8,8 @@ stuttering) scores low. Every text is judged by the same fixed threshold, so a
 decision does not depend on sampling or on the order of rows.
 
 The corpus counts come from every document. Tasks add up their n-grams in a
-table of ``BUCKETS`` entries before anything is shuffled, and the resulting
-model has that fixed size at any scale.
+hashed table before anything is shuffled. The table grows with the corpus, so
+that different n-grams seldom share a bucket, up to ``MOST_BUCKETS``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from kiln.llm.text import SPACE, Block, Words, blocks, ngrams, range_hashes, struct_udf, with_fields, words
 from kiln.session import read_table
 
-BUCKETS = 1 << 16
+LEAST_BUCKETS = 1 << 16
+MOST_BUCKETS = 1 << 20
+BUCKET_BYTES = 32  # of text for each bucket
+_SLICE = 1 << 12
 PRIOR = 16.0  # occurrences in the corpus that an n-gram needs to carry weight
 LEAST_RATIO = -0.1  # average log ratio per n-gram that a kept text must reach
 TRUSTED = 20_000  # most trusted texts that the target is estimated from
@@ -36,11 +39,11 @@ _SYMBOL = np.isin(np.arange(256), list(b"[#*$%&|<>]"[1:-1]))
 _FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _buckets(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text index of every word and word pair."""
+def _buckets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text index of every word and word pair, in a table of ``size`` buckets."""
     pairs, first = ngrams(w, 2)
     hashes = np.concatenate([w.hash, pairs])
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([w.text, w.text[first]])
+    return (hashes % np.uint64(size)).astype(np.int64), np.concatenate([w.text, w.text[first]])
 
 
 def fit(df: DataFrame, text: str = "text", trusted: str = "trusted") -> np.ndarray:
@@ -50,27 +53,38 @@ def fit(df: DataFrame, text: str = "text", trusted: str = "trusted") -> np.ndarr
     trusted text all ratios are 0, and no text is rejected for its score.
     """
 
+    n_bytes = int(df.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0)
+    size = min(max(1 << (n_bytes // BUCKET_BYTES).bit_length(), LEAST_BUCKETS), MOST_BUCKETS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        table = np.zeros((2, size), np.int64)  # of the corpus and of the target
         for batch in batches:
             flags = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(0)):
-                bucket, owner = _buckets(words(block))
-                corpus += np.bincount(bucket, minlength=BUCKETS)
-                target += np.bincount(bucket[flags[owner + block.first]], minlength=BUCKETS)
-        seen = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(corpus[seen]), pa.array(target[seen])], names=["bucket", "corpus", "target"])
+                bucket, owner = _buckets(words(block), size)
+                table[0] += np.bincount(bucket, minlength=size)
+                table[1] += np.bincount(bucket[flags[owner + block.first]], minlength=size)
+        parts = [table[:, at : at + _SLICE].astype(np.int32).tobytes() for at in range(0, size, _SLICE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[at] = total.get(at, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], names=["slice", "counts"])
 
+    kind = "slice int, counts binary"
     counted = df.select(F.col(f"`{text}`"), F.col(f"`{trusted}`").cast("boolean"))
-    summed = counted.mapInArrow(count, "bucket long, corpus long, target long").groupBy("bucket").agg(F.sum("corpus"), F.sum("target"))
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, in_corpus, in_target in summed.collect():  # at most BUCKETS rows
-        corpus[bucket], target[bucket] = in_corpus, in_target
+    table = np.zeros((2, size))
+    for row in counted.mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect():  # one row for each slice
+        table[:, row.slice * _SLICE : (row.slice + 1) * _SLICE] = np.frombuffer(row.counts, np.int64).reshape(2, -1)
+    corpus, target = table
     if not target.any():
-        return np.zeros(BUCKETS)
+        return np.zeros(size, np.float32)
     # The same prior mass on both sides: an n-gram that is rare everywhere tells nothing.
     prior = PRIOR / corpus.sum()
-    return np.log(target / target.sum() + prior) - np.log(corpus / corpus.sum() + prior)
+    return (np.log(target / target.sum() + prior) - np.log(corpus / corpus.sum() + prior)).astype(np.float32)
 
 
 def _form(block: Block, w: Words) -> list[np.ndarray]:
@@ -117,13 +131,16 @@ def judge(df: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
     are replaced.
     """
 
+    shared = df.sparkSession.sparkContext.broadcast(ratios)
+
     def work(column: pa.Array) -> list[pa.Array]:
+        ratios = shared.value
         figures, ratio = [[np.empty(0, np.int64)] for _ in _FIGURES], [np.empty(0)]
         for block in blocks(column):
             w = words(block)
             for out, values in zip(figures, _form(block, w)):
                 out.append(values)
-            bucket, owner = _buckets(w)
+            bucket, owner = _buckets(w, len(ratios))
             total, n = np.bincount(owner, ratios[bucket], len(block)), np.bincount(owner, minlength=len(block))
             ratio.append(total / np.maximum(n, 1))
         return [*(pa.array(np.concatenate(x).astype(np.int64)) for x in figures), pa.array(np.concatenate(ratio))]

@@ -7,13 +7,15 @@ over its words. Piece probabilities are learned by expectation maximisation
 over the same lattice, so no single segmentation is ever preferred.
 
 Equal words share one lattice: a batch works out each distinct word once.
-Words are lower-cased runs of letters; words over 24 bytes are scored in parts
-of that length.
+Words are lower-cased runs of letters of any length. Usual ones are worked out
+side by side; one of over ``LONGEST_WORD`` bytes, such as a sentence in a script
+without spaces, by itself. Only usual words take part in learning.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,8 +31,7 @@ from kiln.llm.toxicity import held_out
 from kiln.session import read_table
 
 SAMPLE = 1_000  # most training texts per language
-LONGEST_PIECE = 10
-LONGEST_WORD = 24
+LONGEST_WORD = 24  # bytes, with the space before it
 UNKNOWN = "und"
 _CHUNK = 1 << 15
 _BYTES = np.arange(256)
@@ -46,9 +47,9 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             pieces = {base64.b64decode(line.split()[0]).lower() for line in lines if line.strip()}
-        pieces = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and not any(_BETWEEN[b] for b in p[p[:1] == b" " :]))
+        pieces = sorted(p for p in pieces if not any(_BETWEEN[b] for b in p[p[:1] == b" " :]))
         pieces += [bytes([b]) for b in range(256) if bytes([b]) not in set(pieces)]
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         keys = np.array([self.key(p) for p in pieces], np.uint64)
         ids, self.levels = np.arange(len(pieces)), []
         while len(ids):  # pieces that meet in a slot move on to the next table
@@ -87,7 +88,7 @@ class Vocabulary:
         """
         for start in range(text.shape[1]):
             h = np.zeros(len(text), np.uint64)
-            for end in range(start + 1, min(start + LONGEST_PIECE, text.shape[1]) + 1):
+            for end in range(start + 1, min(start + self.longest, text.shape[1]) + 1):
                 n = int(np.searchsorted(-length, -end, "right"))
                 if not n:
                     break
@@ -105,24 +106,20 @@ class Model:
     probability: np.ndarray  # piece by language
 
 
-def _word_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of a column, longest first, and every use of one.
+def _word_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Distinct usual words of a column, longest first, and every use of one.
 
-    Returns padded bytes, lengths, and for each use of a word its text and the
-    word's row. A space before each word marks its start.
+    Returns padded bytes, lengths, for each use of a word its text and the
+    word's row, and the long words with their texts. A space before each word
+    marks its start.
     """
-    texts, hashes, found = [], [], []
+    texts, hashes, found, long = [], [], [], []
     for block in blocks(pc.utf8_lower(column)):
         w = words(block, between=_BETWEEN)
-        parts = -(-(w.end - w.start) // (LONGEST_WORD - 1))
-        if len(parts) and parts.max() > 1:
-            which = np.repeat(np.arange(len(parts)), parts)
-            part = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
-            start = w.start[which] + part * (LONGEST_WORD - 1)
-            end, owner = np.minimum(start + LONGEST_WORD - 1, w.end[which]), w.text[which]
-            h = mix(w.hash[which] + part.astype(np.uint64))
-        else:
-            start, end, owner, h = w.start, w.end, w.text, w.hash
+        usual = w.end - w.start < LONGEST_WORD
+        for k in np.flatnonzero(~usual).tolist():
+            long.append((int(w.text[k]) + block.first, np.append(np.uint8(0x20), block.data[w.start[k] : w.end[k]])))
+        start, end, owner, h = (x[usual] for x in (w.start, w.end, w.text, w.hash))
         h, at, inverse = np.unique(h, return_index=True, return_inverse=True)
         padded = np.zeros((len(at), LONGEST_WORD), np.uint8)
         padded[:, 0] = 0x20
@@ -133,7 +130,7 @@ def _word_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         hashes.append(h)
         found.append((padded, length + 1))
     if not texts:
-        return np.zeros((0, LONGEST_WORD), np.uint8), *[np.empty(0, np.int64)] * 3
+        return np.zeros((0, LONGEST_WORD), np.uint8), *[np.empty(0, np.int64)] * 3, long
     h, at = np.unique(np.concatenate(hashes), return_index=True)
     text, length = np.concatenate([p for p, _ in found])[at], np.concatenate([n for _, n in found])[at]
     order = np.argsort(-length, kind="stable")
@@ -141,7 +138,34 @@ def _word_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     rank[order] = np.arange(len(order))
     owner = np.concatenate([t for t, _ in texts])
     word = rank[np.searchsorted(h, np.concatenate([x for _, x in texts]))]
-    return text[order], length[order], owner, word
+    return text[order], length[order], owner, word, long
+
+
+def long_word(model: Model, word: np.ndarray) -> np.ndarray:
+    """The log probability of one word of any length in every language, summed over all its segmentations."""
+    starts, sizes, pieces = [], [], []
+    h = np.zeros(len(word), np.uint64)
+    for size in range(1, min(model.vocabulary.longest, len(word)) + 1):
+        h = model.vocabulary.longer(h[: len(word) - size + 1], word[size - 1 :])
+        piece = model.vocabulary.find(h)
+        hit = np.flatnonzero(piece >= 0)
+        starts.append(hit)
+        sizes.append(np.full(len(hit), size))
+        pieces.append(piece[hit])
+    start, size, piece = map(np.concatenate, (starts, sizes, pieces))
+    order = np.argsort(start, kind="stable")
+    bounds = np.searchsorted(start[order], np.arange(len(word) + 1)).tolist()
+    ends, chance = (start + size)[order], model.probability[piece[order]]
+    alpha, log = np.zeros((len(word) + 1, len(model.languages))), 0.0
+    alpha[0] = 1
+    for at in range(len(word)):
+        most = alpha[at].max()
+        if 0 < most < 1e-100:  # keeps the figures within the range of doubles
+            alpha[at : at + model.vocabulary.longest + 1] /= most
+            log += math.log(most)
+        here = slice(bounds[at], bounds[at + 1])
+        alpha[ends[here]] += alpha[at] * chance[here]  # each piece from here ends elsewhere
+    return np.log(np.maximum(alpha[-1], 1e-300)) + log
 
 
 def _forward(model: Model, text: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, list]:
@@ -159,7 +183,7 @@ def train(texts: list[str], languages: list[str], path: str, rounds: int = 3) ->
     """Learns the piece probabilities of every language from labelled texts."""
     vocabulary, known = Vocabulary(path), sorted(set(languages))
     code = np.searchsorted(known, languages)
-    text, length, owner, word = _word_matrix(pa.array(texts, pa.string()))
+    text, length, owner, word, _ = _word_matrix(pa.array(texts, pa.string()))
     uses = np.bincount(word * len(known) + code[owner], minlength=len(text) * len(known)).reshape(len(text), -1).astype(float)
     model = Model(vocabulary, known, np.full((vocabulary.size, len(known)), 1 / vocabulary.size))
     for _ in range(rounds):
@@ -182,17 +206,20 @@ def train(texts: list[str], languages: list[str], path: str, rounds: int = 3) ->
 
 def classify(model: Model, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Index of the likeliest language of every text (-1 without a letter) and its posterior probability."""
-    text, length, owner, word = _word_matrix(column)
+    text, length, owner, word, long = _word_matrix(column)
     logs = np.zeros((len(text), len(model.languages)))
     for at in range(0, len(text), _CHUNK):
         rows = slice(at, at + _CHUNK)
         alpha, _ = _forward(model, text[rows], length[rows])
         logs[rows] = np.log(np.maximum(alpha[length[rows], np.arange(len(alpha[0]))], 1e-300))
-    total = np.stack([np.bincount(owner, logs[word, k], len(column)) for k in range(len(model.languages))], 1)
+    total = np.stack([np.bincount(owner, logs[word, k], len(column)) for k in range(len(model.languages))], 1).astype(float)
+    for i, content in long:
+        total[i] += long_word(model, content)
     best = total.argmax(1)
     score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
     # ASCII letters make a word; of the texts with other words only, those without any letter are told apart here.
     lettered = np.bincount(owner, (text[:, 1:] - np.uint8(97) < 26).any(1)[word], len(column)) > 0
+    lettered[[i for i, content in long if (content[1:] - np.uint8(97) < 26).any()]] = True
     for i in np.flatnonzero(~lettered).tolist():
         lettered[i] = any(map(str.isalpha, column[i].as_py() or ""))
     return np.where(lettered, best, -1), np.where(lettered, score, 0.0)

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -138,6 +139,32 @@ def test_toxic_texts_are_found_on_held_out_documents(spark, data_root):
     assert shares[1] >= 0.85 and shares[0] <= 0.03, shares
 
 
+def test_scores_sum_over_all_segmentations():
+    """Each word's probability equals the sum over its segmentations, listed one by one; long words too."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    model = language.train(["the cat sat on the mat"] * 3 + ["der hund und die katze"] * 3, ["en"] * 3 + ["de"] * 3, path)
+    known = {}
+
+    def chance(word: bytes, k: int) -> float:
+        if not word:
+            return 1.0
+        if (word, k) not in known:
+            total = 0.0
+            for end in range(1, len(word) + 1):
+                h = np.zeros(1, np.uint64)
+                for byte in word[:end]:
+                    h = model.vocabulary.longer(h, np.array([byte]))
+                piece = model.vocabulary.find(h)[0]
+                total += model.probability[piece, k] * chance(word[end:], k) if piece >= 0 else 0
+            known[word, k] = total
+        return known[word, k]
+
+    for text in ("cat und", "katzenmatte", "thecatsatonthematundderhundunddiekatze", "éßthe"):
+        logs = np.array([sum(np.log(chance(b" " + w.encode(), k)) for w in text.split()) for k in range(2)])
+        best, score = language.classify(model, pa.array([text]))
+        assert best[0] == logs.argmax() and abs(score[0] - 1 / np.exp(logs - logs.max()).sum()) < 1e-6
+
+
 def test_language_of_texts_without_letters(spark):
     rows = [("the cat sat on the mat", "en"), ("der hund und die katze", "de")] * 5
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

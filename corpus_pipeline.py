@@ -19,7 +19,10 @@ PASSAGE_BYTES = 200  # 50 words are seldom shorter
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
+    """Drops documents that fail the quality rules, null and empty texts among them.
+
+    Equal texts stay or go together.
+    """
     ratios = quality.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
     return quality.judge(docs, ratios).where("kept").select(docs.columns)
 
@@ -34,19 +37,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of some 50 words that occur more than once out of the texts; every document stays."""
+    """Cuts passages of some 50 words that occur more than once out of the texts; every document stays.
+
+    All copies of a passage go, also those of repeated rows. Null texts stay null.
+    """
     cut = repeated_text.remove_repeated(docs, length=PASSAGE_BYTES).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops documents that hold a benchmark item. Null and empty texts hold none; equal texts stay or go together."""
     found = decontaminate.find_items(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("matches") == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids (little-endian unsigned 32-bit) of every document; ``exact`` says that they decode to the text."""
+    """Token ids (little-endian unsigned 32-bit) of every document; ``exact`` says that they decode to the text.
+
+    Null and empty texts have no tokens; repeated rows are encoded each.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks)
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")

@@ -212,9 +212,15 @@ def _settle(events: DataFrame, counter: tuple[str, str]) -> DataFrame:
 
     The last put gives a plain value. A counter adds its increments to the
     stored number exactly, whatever their length; one without a put keeps its
-    stored text.
+    stored text. Only counters take the way over their digits.
     """
-    numeric = F.coalesce(_is(*counter) & F.col("value").rlike(INTEGER_TEXT), F.lit(False))
+    plain = events.where(~_is(*counter)).groupBy(*CELL).agg(F.max_by("value", "seq").alias("value"))
+    return plain.union(_counters(events.where(_is(*counter))))
+
+
+def _counters(events: DataFrame) -> DataFrame:
+    """The counter cells after ``events``."""
+    numeric = F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False))
     limbs = F.when(numeric, _limbs(F.col("value"))).otherwise(F.array(F.lit(0).cast(EXACT)))
     places = events.select(*CELL, "value", "seq", F.posexplode(limbs).alias("place", "limb")).groupBy(*CELL, "place")
     places = places.agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"), F.sum("limb").cast(EXACT).alias("limb"))
@@ -224,7 +230,7 @@ def _settle(events: DataFrame, counter: tuple[str, str]) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("place", "limb"))).alias("_limbs"),
     )
     total = _total(F.transform("_limbs", lambda x: x["limb"]))
-    return cells.select(*CELL, F.when(_is(*counter) & (F.col("_seq") != BASE_SEQ), total).otherwise(F.col("_last")).alias("value"))
+    return cells.select(*CELL, F.when(F.col("_seq") != BASE_SEQ, total).otherwise(F.col("_last")).alias("value"))
 
 
 def checked_puts(puts: DataFrame, counter=COUNTER) -> DataFrame:
@@ -263,12 +269,6 @@ def checked_deletes(mutations: DataFrame, protected=PROTECTED) -> DataFrame:
     return _deletes(mutations).join(refused_requests(mutations, protected), "request_id", "left")
 
 
-def accepted_deletes(mutations: DataFrame, protected=PROTECTED, counter=COUNTER) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(cells, families, rows)`` removed by the accepted delete requests, as
-    :func:`covered_by` lists them."""
-    return covered_by(told_apart(checked_deletes(mutations, protected))[0], protected, counter)
-
-
 def covered_by(deletes: DataFrame, protected=PROTECTED, counter=COUNTER) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(cells, families, rows)`` removed by accepted deletes, each with the
     ``seq`` of the delete. Deleting the counter also deletes the protected
@@ -308,8 +308,13 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, counter=COUNTER) ->
     keeps only the events after it: the stored value counts only when no delete
     covers the cell, the newest later put gives a plain value, and the counter
     sums its numeric increments after that delete (so it restarts from 0).
+
+    The deletes are checked once and stored. While they are few they go to every
+    task, and the cells of a busy row stay where they are.
     """
-    cell_del, families, rows = accepted_deletes(mutations)
+    deletes = stored(checked_deletes(mutations).select("request_id", "op", *CELL, "seq", "reject_reason"), "checked-deletes")
+    accepted, refused = told_apart(deletes)
+    cell_del, families, rows = covered_by(accepted)
     puts = mutations.where(F.col("op") == "put")
     is_counter = _is(*counter)
     numeric = F.coalesce(F.col("value").rlike(INTEGER_TEXT), F.lit(False))
@@ -321,13 +326,13 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame, counter=COUNTER) ->
     last_family = families.groupBy("row_key", "family").agg(F.max("seq").alias("_df"))
     last_row = rows.groupBy("row_key").agg(F.max("seq").alias("_dr"))
     covered = (
-        events.join(last_cell, CELL, "left")
-        .join(last_family, ["row_key", "family"], "left")
-        .join(last_row, "row_key", "left")
+        events.join(maybe_broadcast(last_cell), CELL, "left")
+        .join(maybe_broadcast(last_family), ["row_key", "family"], "left")
+        .join(maybe_broadcast(last_row), "row_key", "left")
         .withColumn("_d", F.greatest("_dc", "_df", "_dr"))
         .where(F.col("_d").isNull() | (F.col("seq") > F.col("_d")))
     )
-    return _settle(covered, counter), refused_requests(mutations), rejected
+    return _settle(covered, counter), refused.select("request_id", "reject_reason").distinct(), rejected
 
 
 # ---------------------------------------------------------------- jobs over a data folder

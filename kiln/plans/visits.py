@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from kiln.operators.joins import stored
 from kiln.operators.pairs import pairs_within
-from kiln.operators.ranking import top_n
 from kiln.operators.sequences import with_neighbour
 from kiln.plans.weblog import FACTS_SQL, facts_without_region
 from kiln.session import run_dir
@@ -74,20 +73,11 @@ def watched_together(facts: DataFrame, n: int = 10, least_common: int = 2) -> Da
     Similarity is the share of common viewers among those of either video.
     Pairs with fewer than ``least_common`` common viewers prove nothing and are
     left out. A viewer of many videos stands in many pairs; these are spread
-    over tasks by :func:`pairs_within`.
+    over tasks and counted there by :func:`pairs_within`.
     """
     views = stored(facts.where(is_video(facts)).select("ip", F.col("cms_id").alias("video")).distinct(), "video-views")
-    viewers = views.groupBy("video").agg(F.count(F.lit(1)).alias("viewers"))
-    common = pairs_within(views, "ip", "video").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_viewers"))
-    common = common.where(F.col("common_viewers") >= least_common)
-    sized = common.join(viewers.toDF("a", "viewers_a"), "a").join(viewers.toDF("b", "viewers_b"), "b")
-    either = F.col("viewers_a") + F.col("viewers_b") - F.col("common_viewers")
-    both = sized.withColumn("similarity", F.col("common_viewers") / either).withColumn("way", F.explode(F.array(F.lit(True), F.lit(False))))
-    listed = both.select(
-        F.when(F.col("way"), F.col("a")).otherwise(F.col("b")).alias("cms_id"), F.when(F.col("way"), F.col("b")).otherwise(F.col("a")).alias("other_id"),
-        "common_viewers", "similarity")
-    order = [F.col("similarity").desc(), F.col("common_viewers").desc(), F.col("other_id").asc()]
-    return top_n(listed, ["cms_id"], order, n, rank_col="rank").select("cms_id", "rank", "other_id", "common_viewers", "similarity")
+    found = pairs_within(views, "ip", "video", n, least_common).withColumnsRenamed({"a": "cms_id", "b": "other_id", "common": "common_viewers"})
+    return found.select("cms_id", "rank", "other_id", "common_viewers", "similarity")
 
 
 def time_on_page(facts: DataFrame, gap: int = SESSION_GAP, slice_seconds: int = 6 * 3600) -> DataFrame:

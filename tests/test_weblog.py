@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from support import rows_of
 from kiln.plans import weblog
 from kiln.session import run_dir
-from kiln.sources import jdbc
+from kiln.sources import catalog, jdbc
 
 SITE = weblog.SITE
 
@@ -198,6 +198,34 @@ def test_published_reports_replace_only_chosen_days(spark, tables, database):
     assert rows_of(weblog.published_reports(spark, *database).collect()) == [r for r in want if r[1] == first]
 
 
+@pytest.fixture
+def schema(spark):
+    path = run_dir(spark, "reports")
+    name = os.path.basename(path).replace("-", "_")
+    spark.sql(f"CREATE SCHEMA {name} LOCATION '{path}'")
+    return name
+
+
+def test_reports_in_the_catalog_replace_only_chosen_days(spark, tables, schema):
+    facts = weblog.facts_job(spark, tables)
+    first, second, *_ = weblog.fact_days(facts)
+    for _ in range(2):
+        weblog.publish_in_catalog(spark, facts, [first, second], schema)
+    want = rows_of(weblog.daily_reports(facts.where(F.col("day").isin(first, second))).collect())
+    assert rows_of(weblog.catalog_reports(spark, schema).collect()) == want
+    weblog.publish_in_catalog(spark, facts.where("false"), [second], schema)
+    assert rows_of(weblog.catalog_reports(spark, schema).collect()) == [r for r in want if r[1] == first]
+
+
+def test_a_failed_write_leaves_the_old_day_in_the_catalog(spark, schema):
+    old = spark.createDataFrame([("20240301", 1)], "day string, value long")
+    catalog.replace_days(spark, f"{schema}.counts", old, ["20240301"], run_dir(spark, "counts"))
+    with pytest.raises(Exception, match="no good"):
+        new = old.withColumn("value", F.raise_error(F.lit("no good")).cast("long"))
+        catalog.replace_days(spark, f"{schema}.counts", new, ["20240301"], run_dir(spark, "counts"))
+    assert [tuple(r) for r in spark.table(f"{schema}.counts").select("day", "value").collect()] == [("20240301", 1)]
+
+
 def test_a_failed_swap_leaves_the_old_rows_of_all_tables(spark, database):
     def rows(value):
         return spark.createDataFrame([("20240301", value)], "day string, value long")

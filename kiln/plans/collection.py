@@ -17,7 +17,7 @@ from kiln.sources.folders import Folders
 
 ROTATED = "access.log."
 KEEP_HOURS = 24
-STORE_SCHEMA = "line_no bigint, line string, day string, hour string, server string, file string"
+STORE_SCHEMA = "line_no bigint, line string, day string, hour string, log_file string"
 _STATES = "log_file string, state string, day string, backup_folder string, stored_lines bigint"
 
 
@@ -36,13 +36,18 @@ def name_of(folder: str) -> tuple[str, str]:
 
 
 def store_lines(spark: SparkSession, files: dict[str, datetime], root: str, store: str) -> None:
-    """Stores the lines of these files by the UTC day and hour of their last change, in one job."""
+    """Stores the lines of these rotated files by the UTC day and hour of their last change, in one job.
+
+    Each file (``server/file``) gets a single folder below its hour, because
+    making folders takes most of the time.
+    """
     stamps = [(*name_of(folder), f"{at:%Y-%m-%d}", f"{at:%H}") for folder, at in files.items()]
     stamped = spark.createDataFrame(stamps, "server string, file string, day string, hour string")
-    lines = spark.read.schema("line_no bigint, line string, server string, file string").option("basePath", root).parquet(*files)
+    lines = spark.read.schema("line_no bigint, line string, server string, file string").parquet(root)
+    lines = lines.where(F.col("file").startswith(ROTATED))  # the live file is never opened
     # One row for each file; its lines stay together.
-    rows = lines.join(F.broadcast(stamped), ["server", "file"]).select("line_no", "line", "day", "hour", "server", "file")
-    rows.hint("rebalance", "server", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour", "server", "file").parquet(store)
+    rows = lines.join(F.broadcast(stamped), ["server", "file"]).select("line_no", "line", "day", "hour", F.concat_ws("/", "server", "file").alias("log_file"))
+    rows.hint("rebalance", "log_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour", "log_file").parquet(store)
 
 
 def collect(spark: SparkSession, root: str, out: str) -> list[str]:
@@ -56,9 +61,8 @@ def collect(spark: SparkSession, root: str, out: str) -> list[str]:
         return []
     before = {path for path, _ in folders.matching(os.path.join(out, "backups", "*"))}
     store_lines(spark, rotated, root, os.path.join(out, "lines"))
-    for folder, at in rotated.items():
-        server, file = name_of(folder)
-        folders.move(folder, os.path.join(out, "backups", f"{at:%Y-%m-%d-%H}", f"server={server}", f"file={file}"))
+    backups = {folder: os.path.join(out, "backups", f"{at:%Y-%m-%d-%H}", *folder.rstrip("/").split("/")[-2:]) for folder, at in rotated.items()}
+    folders.move_all(backups.items())
     return [path for path, _ in folders.matching(os.path.join(out, "backups", "*")) if path not in before]
 
 
@@ -76,12 +80,12 @@ def file_states(spark: SparkSession, root: str, out: str) -> DataFrame:
     if not any(folders.matching(os.path.join(out, "lines", "day=*"))):
         return states
     kept = [(os.path.basename(path),) for path, _ in folders.matching(os.path.join(out, "backups", "*"))]
-    stored = spark.read.schema(STORE_SCHEMA).parquet(os.path.join(out, "lines")).groupBy("day", "hour", "server", "file").agg(F.count(F.lit(1)).alias("stored_lines"))
+    stored = spark.read.schema(STORE_SCHEMA).parquet(os.path.join(out, "lines")).groupBy("day", "hour", "log_file").agg(F.count(F.lit(1)).alias("stored_lines"))
     stored = stored.withColumn("backup_folder", F.concat_ws("-", "day", "hour"))
     kept = spark.createDataFrame(kept, "backup_folder string").withColumn("held", F.lit(True))
     placed = stored.join(F.broadcast(kept), "backup_folder", "left")  # one row for each hour that is kept
     return states.unionByName(placed.select(
-        F.concat_ws("/", "server", "file").alias("log_file"), F.when(F.col("held"), F.lit("backup")).otherwise(F.lit("deleted")).alias("state"),
+        "log_file", F.when(F.col("held"), F.lit("backup")).otherwise(F.lit("deleted")).alias("state"),
         "day", "backup_folder", "stored_lines"))
 
 

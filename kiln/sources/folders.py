@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 32  # a move is one short wait for the file system
+
 
 class Folders:
     """The folders of a Hadoop file system, which every path of Spark can name."""
@@ -31,6 +34,12 @@ class Folders:
         if not fs.rename(path, to):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Moves many paths, several at a time. After an error no further move begins, and it is raised."""
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            for _ in pool.map(lambda move: self.move(*move), moves):
+                pass
+
     def delete(self, path: str) -> None:
         fs, at = self._at(path)
         fs.delete(at, True)

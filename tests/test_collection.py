@@ -1,6 +1,7 @@
 """The collection cycle, also when it stops half-way. The log lines are made up for the test."""
 
 import os
+import threading
 from datetime import datetime, timezone
 
 import pytest
@@ -64,5 +65,30 @@ def test_a_stop_neither_repeats_nor_loses_lines(spark, folders, monkeypatch):
     assert [os.path.basename(p) for p in collection.expired(spark, out, AS_OF)] == ["2024-03-06-23"]
 
 
+def test_originals_move_at_the_same_time(spark, folders, monkeypatch):
+    root, out = folders
+    together = threading.Barrier(3, timeout=20)  # each of the three rotated files waits for the others
+
+    def waits(self, source, target):
+        together.wait()
+        move(self, source, target)
+
+    move = collection.Folders.move
+    monkeypatch.setattr(collection.Folders, "move", waits)
+    assert {tuple(r) for r in collection.collection_cycle(spark, root, out, AS_OF).collect()} == EXPECTED
+
+
+def test_a_name_used_again_in_another_hour_keeps_both_files(spark, folders):
+    root, out = folders
+    collection.collection_cycle(spark, root, out, AS_OF)
+    path = os.path.join(root, "server=web2", "file=access.log.2024-03-07-09")
+    spark.createDataFrame([(1, "f")], "line_no bigint, line string").coalesce(1).write.parquet(path)
+    at = datetime(2024, 3, 7, 15, tzinfo=timezone.utc).timestamp()
+    for part in os.listdir(path):
+        os.utime(os.path.join(path, part), (at, at))
+    again = {tuple(r) for r in collection.collection_cycle(spark, root, out, AS_OF).collect()}
+    assert again == EXPECTED | {("web2/access.log.2024-03-07-09", "backup", "2024-03-07", "2024-03-07-15", 1)}
+
+
 def test_an_empty_source(spark):
     assert collection.collection_cycle(spark, run_dir(spark, "nothing"), run_dir(spark, "nothing"), AS_OF).collect() == []

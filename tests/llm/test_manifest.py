@@ -58,6 +58,20 @@ def test_proofs_match_a_plain_tree(spark, name):
     assert sorted(map(tuple, found), key=repr) == sorted(plain_check(rows), key=repr)
 
 
+def test_leaves_with_a_common_way_to_the_root_climb_as_one_row(spark, monkeypatch):
+    kept, stored = {}, manifest.stored
+
+    def keep(rows, name):
+        kept[name] = stored(rows, name)
+        return kept[name]
+
+    monkeypatch.setattr(manifest, "stored", keep)
+    leaf = F.unhex(F.sha2(F.col("id").cast("string"), 256))
+    rows = spark.range(130).select("id", F.lit("a").alias("grp"), leaf.alias("leaf"), leaf.alias("found"))
+    assert manifest.check(rows).where("verified").count() == 130
+    assert kept["manifest-ways"].count() == 4  # three nodes of up to 64 leaves each, and the top
+
+
 def test_an_empty_table_has_no_proofs(spark):
     assert manifest.check(spark.createDataFrame([], "id long, grp string, leaf binary, found binary")).collect() == []
 
